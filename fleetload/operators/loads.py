@@ -142,3 +142,34 @@ def update_where_listed(target: DataFrame, listed_keys: DataFrame, keys: Sequenc
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Drop rows for which ``predicate`` is true; a NULL predicate keeps the row."""
     return df.filter(~F.coalesce(predicate, F.lit(False)))
+
+
+def scd2_apply(history: DataFrame, changes: DataFrame, keys: Sequence[str], tracked: Sequence[str],
+               carried: Sequence[str], as_of: Column, valid_from: str = "valid_from", valid_to: str = "valid_to",
+               current: str = "is_current") -> DataFrame:
+    """Type-2 history: a key whose tracked values change (NULL-safe) gets its current version closed at ``as_of``
+    and a new current version; new keys get one version with ``carried`` columns NULL. Reapplying the same
+    changes adds nothing, and every key keeps exactly one current version.
+
+    ``changes`` holds ``keys`` and ``tracked`` columns, at most one row per key.
+    """
+    cur = history.filter(F.col(current)).select(*keys, *tracked, *carried) \
+        .withColumn("_has_cur", F.lit(True))
+    ch = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in tracked])
+    j = ch.join(cur, list(keys), "left")
+    differs = F.lit(False)
+    for c in tracked:
+        differs = differs | ~F.col(f"_new_{c}").eqNullSafe(F.col(c))
+    moving = j.filter(F.col("_has_cur").isNull() | differs)
+    new_versions = moving.select(
+        *keys, *[F.col(f"_new_{c}").alias(c) for c in tracked],
+        *[F.when(F.col("_has_cur"), F.col(c)).alias(c) for c in carried],
+        as_of.alias(valid_from), F.lit(None).cast(history.schema[valid_to].dataType).alias(valid_to),
+        F.lit(True).alias(current))
+    closing = moving.filter(F.col("_has_cur")).select(*keys).withColumn("_close", F.lit(True))
+    h = history.join(closing, list(keys), "left")
+    close = F.coalesce(F.col("_close"), F.lit(False)) & F.col(current)
+    closed = h.withColumns({valid_to: F.when(close, as_of).otherwise(F.col(valid_to)),
+                            current: F.when(close, F.lit(False)).otherwise(F.col(current))}) \
+        .select(*history.columns)
+    return closed.unionByName(new_versions.select(*history.columns))

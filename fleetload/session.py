@@ -29,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "fleetload", shuffl
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # a union of hash-partitioned inputs joined again can fail under adaptive coalescing
+        "spark.sql.unionOutputPartitioning": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
