@@ -41,7 +41,7 @@ def canon(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if isinstance(v, dict):
-        return tuple(sorted((canon(k), canon(x)) for k, x in v.items()))
+        return tuple(canon(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     if hasattr(v, "asDict"):
