@@ -64,6 +64,11 @@ def prepare_feed(feed: DataFrame) -> DataFrame:
         F.coalesce(osd == F.lit(NO_UPDATE), F.lit(False)).alias("open_start_keep"))
 
 
+_ALL_FEED_ORDER = ("batch_no DESC, record_no DESC, received_at DESC, source_ts DESC, camp_status DESC NULLS LAST, "
+                   "camp_status_date DESC NULLS LAST, open_start_date DESC NULLS LAST, reserve_dealer DESC NULLS LAST, "
+                   "reserve_date DESC NULLS LAST, repair_claim_no DESC NULLS LAST, repair_dealer DESC NULLS LAST, "
+                   "stop_sale_flag DESC NULLS LAST, xmit_flag DESC NULLS LAST")
+
 PREPARED_FEED_SQL = f"""
 SELECT product_type, defect_code, vin_prefix, chassis_tail,
        {q.clean('camp_status')} AS camp_status, {q.clean('reserve_dealer')} AS reserve_dealer,
@@ -74,7 +79,7 @@ SELECT product_type, defect_code, vin_prefix, chassis_tail,
        {q.iso_date(q.clean('reserve_date'))} AS reserve_date,
        coalesce({q.clean('open_start_date')} = 'NO_UPD', false) AS open_start_keep
 FROM (SELECT *, row_number() OVER (PARTITION BY product_type, defect_code, vin_prefix, chassis_tail
-                                   ORDER BY batch_no DESC, record_no DESC) AS rn
+                                   ORDER BY {_ALL_FEED_ORDER}) AS rn
       FROM (SELECT * REPLACE ({q.clean('product_type')} AS product_type, {q.clean('defect_code')} AS defect_code,
                               upper({q.clean('vin_prefix')}) AS vin_prefix,
                               upper({q.clean('chassis_tail')}) AS chassis_tail)
@@ -92,11 +97,6 @@ def dedupe_feed_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(_feed(spark, data_dir), FEED_KEYS, SURVIVOR_ORDER)
 
 
-_ALL_FEED_ORDER = ("batch_no DESC, record_no DESC, received_at DESC, source_ts DESC, camp_status DESC NULLS LAST, "
-                   "camp_status_date DESC NULLS LAST, open_start_date DESC NULLS LAST, reserve_dealer DESC NULLS LAST, "
-                   "reserve_date DESC NULLS LAST, repair_claim_no DESC NULLS LAST, repair_dealer DESC NULLS LAST, "
-                   "stop_sale_flag DESC NULLS LAST, xmit_flag DESC NULLS LAST")
-
 DEDUPE_FEED_BY_KEY_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY product_type, defect_code, vin_prefix, chassis_tail
