@@ -55,3 +55,8 @@ def digits_to_int(c: Column | str, type_name: str = "int") -> Column:
     """Integer value of text made of ASCII digits only; anything else, or an overflow, is NULL."""
     c = _col(c)
     return F.when(c.rlike(DIGITS_PATTERN), c.try_cast(type_name))
+
+
+def col_named(name: str) -> Column:
+    """Column by its literal name, even when the name holds dots, hyphens or spaces (backtick-quoted)."""
+    return F.col("`" + name.replace("`", "``") + "`")

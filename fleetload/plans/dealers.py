@@ -95,16 +95,15 @@ def python_udfs(spark: SparkSession, data_dir: str) -> DataFrame:
     greet_udf = F.udf(greet, "string", useArrow=True)
     full_udf = F.udf(lambda c: _full_name_of(c), "string", useArrow=True)
     d = _dealers(spark, data_dir)
-    api = d.select("dealer_code", greet_udf("dealer_name").alias("greeting"), full_udf("contact").alias("full_name"))
     spark.udf.register("full_name_of", full_udf)
     try:
-        d.createOrReplaceTempView("dealers_for_udf")
-        from_sql = spark.sql("SELECT dealer_code, full_name_of(contact) AS full_name_sql FROM dealers_for_udf")
+        both = d.select("dealer_code", greet_udf("dealer_name").alias("greeting"),
+                        full_udf("contact").alias("full_name"), F.expr("full_name_of(contact)").alias("_sql"))
     finally:
         spark.sql("DROP TEMPORARY FUNCTION IF EXISTS full_name_of")
-    both = api.join(from_sql, "dealer_code")
+    same = F.col("full_name").eqNullSafe(F.col("_sql"))
     return both.select("dealer_code", "greeting",
-                       F.when(F.col("full_name").eqNullSafe(F.col("full_name_sql")), F.col("full_name"))
+                       F.when(same, F.col("full_name"))
                        .otherwise(F.raise_error(F.lit("SQL and API results differ"))).alias("full_name"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -282,7 +283,7 @@ UNION ALL SELECT 'union all rows', (SELECT (SELECT count(*) FROM repair_tasks) +
 
 def partitioned_table_write(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write vehicle defects as Snappy Parquet partitioned by product type, register it and read it back."""
-    name = table or "vehicle_defects_by_type_" + new_work_path(spark, "t").rsplit("-", 1)[-1]
+    name = table or f"vehicle_defects_by_type_{uuid.uuid4().hex[:12]}"
     path = new_work_path(spark, "vehicle-defects-by-type")
     back = write_partitioned_table(_defects(spark, data_dir), name, path, ["product_type"])
     return back.select(*SNAPSHOT_COLUMNS)

@@ -18,7 +18,7 @@ from fleetload.operators.joins import checked_broadcast
 from fleetload.operators.keys import rank_rows
 from fleetload.operators.loads import delete_where, exists_flag
 from fleetload.plans import sqlparts as q
-from fleetload.session import read_table
+from fleetload.session import read_table, work_dir
 
 TASK_COLUMNS = ["task_id", "vin_prefix", "chassis_tail", "dealer_code", "defect_code", "repair_order_no",
                 "task_source", "ro_open_ts", "ro_close_ts", "task_create_ts", "recall_start_ts", "status_master_id",
@@ -241,14 +241,23 @@ WINDOW w AS (PARTITION BY dealer_code)
 def previous_next_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous and next task of the same vehicle by opening time, and days since the previous one.
 
-    Vehicles are the window groups; a vehicle has a handful of repairs, so each group is small.
+    Tasks are numbered per vehicle with the distributed ``rank_rows`` and joined to their neighbours on
+    (vehicle, number +- 1). The join key is unique, so even a vehicle with a huge task history is spread over
+    many tasks instead of one window partition.
     """
     t = _tasks(spark, data_dir).select("task_id", "vin_prefix", "chassis_tail", "ro_open_ts")
-    w = Window.partitionBy("vin_prefix", "chassis_tail").orderBy(F.col("ro_open_ts").asc(), F.col("task_id").asc())
-    prev_ts = F.lag("ro_open_ts").over(w)
-    return t.select("task_id", F.lag("task_id").over(w).alias("prev_task_id"),
-                    F.lead("task_id").over(w).alias("next_task_id"),
-                    days_between(prev_ts, F.col("ro_open_ts")).alias("gap_days"))
+    veh = ["vin_prefix", "chassis_tail"]
+    r = rank_rows(t, [F.col("ro_open_ts").asc(), F.col("task_id").asc()], partition_by=veh,
+                  outputs={"rn": "row_number"})
+    prev = r.select(*veh, (F.col("rn") + 1).alias("rn"), F.col("task_id").alias("prev_task_id"),
+                    F.col("ro_open_ts").alias("prev_ts"))
+    nxt = r.select(*veh, (F.col("rn") - 1).alias("rn"), F.col("task_id").alias("next_task_id"))
+    keys = [r[c].eqNullSafe(prev[c]) for c in veh] + [r["rn"] == prev["rn"]]
+    j = r.join(prev, keys[0] & keys[1] & keys[2], "left").select(r["*"], "prev_task_id", "prev_ts")
+    keys = [j[c].eqNullSafe(nxt[c]) for c in veh] + [j["rn"] == nxt["rn"]]
+    j = j.join(nxt, keys[0] & keys[1] & keys[2], "left")
+    return j.select("task_id", "prev_task_id", "next_task_id",
+                    days_between(F.col("prev_ts"), j["ro_open_ts"]).alias("gap_days"))
 
 
 PREVIOUS_NEXT_TASK_SQL = f"""
@@ -467,9 +476,12 @@ def product_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     per_code = t.groupBy("defect_code", "month").agg(F.count(F.lit(1)).alias("tasks"))
     per_type = per_code.join(checked_broadcast(c, MASTER_ROWS), "defect_code") \
         .groupBy("product_type", "month").agg(F.sum("tasks").alias("tasks"))
-    span = t.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    grid = c.select("product_type").distinct().crossJoin(months)
+    lo, hi = t.agg(F.min("month"), F.max("month")).first()
+    if lo is None:
+        return spark.createDataFrame([], "product_type string, month date, tasks bigint")
+    # the grid: each product type (one row per type) gets the month range, two scalars from the tasks
+    months = F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 MONTH")))
+    grid = c.select("product_type").distinct().select("product_type", months.alias("month"))
     return grid.join(per_type, ["product_type", "month"], "left") \
         .select("product_type", "month", F.coalesce(F.col("tasks"), F.lit(0)).cast("bigint").alias("tasks"))
 
@@ -570,7 +582,6 @@ def cached_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("region").agg(F.sum("n").alias("tasks"))
         out = dealers_per_region.join(tasks_per_region, "region", "left") \
             .select("region", "active_dealers", F.coalesce(F.col("tasks"), F.lit(0)).cast("bigint").alias("tasks"))
-        from fleetload.session import work_dir
         work_dir(spark)
         return out.checkpoint(eager=True)
     finally:

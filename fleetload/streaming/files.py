@@ -7,6 +7,7 @@ a file that landed between runs is picked up by the next run. ``drain`` processe
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -106,7 +107,7 @@ def stored_schema(spark: SparkSession, pattern: str, schema_path: str) -> T.Stru
             raise
         text = None
     if text is not None:
-        return T.StructType.fromJson(__import__("json").loads(text[0]))
+        return T.StructType.fromJson(json.loads(text[0]))
     schema = spark.read.options(mode="PERMISSIVE", columnNameOfCorruptRecord="corrupt_record").json(pattern).schema
     spark.createDataFrame([(schema.json(),)], "s string").coalesce(1).write.text(schema_path)
     return schema

@@ -157,3 +157,10 @@ def test_scd2_keeps_one_current_version(spark):
     assert cur == {"v1": ("010", "o"), "v2": ("007", "o"), "v3": (None, None)}
     again = loads.scd2_apply(h, changes, ["k"], ["code"], ["own"], at)
     assert again.count() == 4
+
+
+def test_columns_with_dots_and_hyphens(spark):
+    from fleetload.functions import col_named
+    df = spark.createDataFrame([(1, 2), (3, 2), (None, 1)], "`reading.low` int, `reading-high` int")
+    kept = df.filter(col_named("reading.low") <= col_named("reading-high")).collect()
+    assert [tuple(r) for r in kept] == [(1, 2)]
