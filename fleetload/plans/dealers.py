@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetload.plans import sqlparts as q
 from fleetload.session import read_table
 
 
@@ -107,8 +108,8 @@ def python_udfs(spark: SparkSession, data_dir: str) -> DataFrame:
                        .otherwise(F.raise_error(F.lit("SQL and API results differ"))).alias("full_name"))
 
 
-PYTHON_UDFS_SQL = """
-SELECT dealer_code, 'Hello ' || regexp_replace(dealer_name, '^\\s+|\\s+$', '', 'g') AS greeting,
+PYTHON_UDFS_SQL = f"""
+SELECT dealer_code, 'Hello ' || {q.strip('dealer_name')} AS greeting,
        CASE WHEN contact IS NULL THEN NULL ELSE concat_ws(' ', nullif(contact.firstname, ''),
             nullif(contact.middlename, ''), nullif(contact.lastname, '')) END AS full_name
 FROM dealers

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetload.functions import (
-    EDGE_WHITESPACE_PATTERN, clean_text, digits_to_int, parse_iso_date, parse_iso_datetime, strip_ws,
+    clean_text, digits_to_int, parse_iso_date, parse_iso_datetime, strip_ws,
 )
 from fleetload.operators.cleanse import blanks_to_null, recode_by_lookup as recode_by_lookup_op
 from fleetload.operators.joins import checked_broadcast
 from fleetload.operators.keys import max_or_zero, rank_rows
 from fleetload.operators.layout import partition_profile as partition_profile_op
 from fleetload.operators.loads import latest_per_key, new_rows
+from fleetload.functions.text import WHITESPACE_CHARS
 from fleetload.plans import sqlparts as q
 from fleetload.plans.tasks import TASK_COLUMNS
 from fleetload.session import new_work_path, read_table, table_path, work_dir
@@ -334,10 +335,10 @@ def partition_profile(spark: SparkSession, data_dir: str, n: int = 8) -> DataFra
 
 
 VIEW_QUERY = """
-SELECT regexp_replace(task_source, :ws, '') AS task_source, count(*) AS rows
+SELECT trim(BOTH :ws FROM task_source) AS task_source, count(*) AS rows
 FROM task_extract_view
-WHERE regexp_replace(dealer_code, :ws, '') = :dealer
-GROUP BY regexp_replace(task_source, :ws, '')
+WHERE trim(BOTH :ws FROM dealer_code) = :dealer
+GROUP BY trim(BOTH :ws FROM task_source)
 """
 
 
@@ -356,7 +357,7 @@ def sql_view_query(spark: SparkSession, data_dir: str, dealer: str | None = None
     x = _extract(spark, data_dir)
     x.createOrReplaceTempView("task_extract_view")
     value = dealer if dealer is not None else busiest_dealer(x)
-    return spark.sql(VIEW_QUERY, args={"ws": EDGE_WHITESPACE_PATTERN, "dealer": value})
+    return spark.sql(VIEW_QUERY, args={"ws": WHITESPACE_CHARS, "dealer": value})
 
 
 SQL_VIEW_QUERY_SQL = f"""

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from fleetload.functions.text import (
-    BLANK_PATTERN, DIGITS_PATTERN, EDGE_WHITESPACE_PATTERN, ISO_DATE_PATTERN, ISO_DATETIME_PATTERN,
-    PLAIN_NUMBER_PATTERN,
+    DIGITS_PATTERN, ISO_DATE_PATTERN, ISO_DATETIME_PATTERN, PLAIN_NUMBER_PATTERN, WHITESPACE_CODEPOINTS,
 )
 
+WHITESPACE_SQL = " || ".join(f"chr({c})" for c in WHITESPACE_CODEPOINTS)
 
-def blank(c: str) -> str:
-    return f"({c} IS NULL OR regexp_matches({c}, '{BLANK_PATTERN}'))"
 
+def strip(c: str) -> str:
+    return f"trim({c}, {WHITESPACE_SQL})"
 
-def blank_to_null(c: str) -> str:
-    return f"CASE WHEN NOT regexp_matches({c}, '{BLANK_PATTERN}') THEN {c} END"
 
+def blank(c: str) -> str:
+    return f"({c} IS NULL OR {strip(c)} = '')"
 
-def strip(c: str) -> str:
-    return f"regexp_replace({c}, '{EDGE_WHITESPACE_PATTERN}', '', 'g')"
+
+def blank_to_null(c: str) -> str:
+    return f"CASE WHEN {strip(c)} <> '' THEN {c} END"
 
 
 def clean(c: str) -> str:

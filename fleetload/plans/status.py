@@ -9,7 +9,7 @@ from fleetload.functions.events import event_time, normalised_status, parse_stat
 from fleetload.functions.text import ISO_DATETIME_PATTERN
 from fleetload.operators.joins import checked_broadcast
 from fleetload.operators.keys import sparse_ids
-from fleetload.operators.loads import latest_per_key
+from fleetload.plans import sqlparts as q
 from fleetload.session import read_table
 
 MASTER_ROWS = 2_000_000
@@ -52,7 +52,7 @@ SELECT file_seq, line_no,
          AS event_id,
        try(body ->> 'vin') AS vin, try(body ->> 'defect_code') AS defect_code,
        try(body ->> 'dealer_code') AS dealer_code,
-       upper(regexp_replace(try(body ->> 'status'), '^\\s+|\\s+$', '', 'g')) AS status,
+       upper({q.strip("try(body ->> 'status')")}) AS status,
        CASE WHEN regexp_matches(try(body ->> 'event_ts'), '{ISO_DATETIME_PATTERN}')
             THEN TRY_CAST(replace(try(body ->> 'event_ts'), 'T', ' ') AS TIMESTAMP) END AS event_ts
 FROM status_messages WHERE try(json_type(body)) = 'OBJECT'

@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -137,9 +137,18 @@ def record_batches(spark: SparkSession, root: str, pattern: str, table_path: str
     root_df = with_lineage(read_status_files(spark, pattern, max_files_per_trigger=files_per_batch), root)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(table_path)
-        counts = batch.groupBy("source_file").count().collect()
-        rows = [(int(batch_id), r["source_file"], int(r["count"])) for r in counts]
+        obs = Observation(f"batch-{uuid.uuid4().hex[:8]}")
+        watched = batch.observe(obs, F.count(F.lit(1)).alias("n"), F.min("source_file").alias("lo"),
+                                F.max("source_file").alias("hi"))
+        watched.write.mode("append").parquet(table_path)
+        m = obs.get
+        if m["n"] == 0:
+            return
+        if m["lo"] == m["hi"]:
+            rows = [(int(batch_id), m["lo"], int(m["n"]))]
+        else:
+            rows = [(int(batch_id), r["source_file"], int(r["count"]))
+                    for r in batch.groupBy("source_file").count().collect()]
         (write_audit or (lambda s, p, rs: audit.append_rows(s, p, rs, audit.BATCH_AUDIT_SCHEMA)))(
             batch.sparkSession, audit_path, rows)
 
