@@ -56,7 +56,7 @@ DEALER_REGION_STATS_SPARK_SQL = """
 SELECT dealer_region, task_source, count(*) AS tasks, count(hours) AS timed, min(hours) AS min_hours,
        max(hours) AS max_hours, avg(hours) AS avg_hours, sum(hours) AS sum_hours
 FROM (SELECT dealer_region, task_source,
-             timestampdiff(MICROSECOND, ro_open_ts, ro_close_ts) / 3600000000.0 AS hours FROM repair_tasks)
+             timestampdiff(MICROSECOND, ro_open_ts, ro_close_ts) / 3600000000.0 AS hours FROM {repair_tasks})
 GROUP BY dealer_region, task_source
 """
 
@@ -70,8 +70,7 @@ GROUP BY dealer_region, task_source
 
 def dealer_region_stats_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics written as Spark SQL over a temporary view."""
-    _tasks(spark, data_dir).createOrReplaceTempView("repair_tasks")
-    return spark.sql(DEALER_REGION_STATS_SPARK_SQL)
+    return spark.sql(DEALER_REGION_STATS_SPARK_SQL, repair_tasks=_tasks(spark, data_dir))
 
 
 def task_global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,27 +526,27 @@ WHERE abs({q.days('a.ro_open_ts', 'b.ro_open_ts')}) <= 30
 """
 
 
-MULTIWAY_SQL_JOIN_SPARK_SQL = """
+MULTIWAY_SQL_JOIN_TEMPLATE = """
 SELECT t.task_id, d.dealer_name, c.campaign_id, v.camp_status
-FROM repair_tasks t, dealers d, campaigns c, vehicle_defects v
-WHERE try_cast(d.dealer_code AS INT) = t.dealer_code
+FROM {repair_tasks} t, {dealers} d, {campaigns} c, {vehicle_defects} v
+WHERE TRY_CAST(d.dealer_code AS INT) = t.dealer_code
   AND c.defect_code = t.defect_code
   AND v.product_type = c.product_type AND v.defect_code = t.defect_code
   AND v.vin_prefix = t.vin_prefix AND v.chassis_tail = t.chassis_tail
 """
 
-MULTIWAY_SQL_JOIN_SQL = MULTIWAY_SQL_JOIN_SPARK_SQL.replace("try_cast(d.dealer_code AS INT)",
-                                                            "TRY_CAST(d.dealer_code AS INTEGER)")
+MULTIWAY_SQL_JOIN_SQL = MULTIWAY_SQL_JOIN_TEMPLATE.format(
+    repair_tasks="repair_tasks", dealers="dealers", campaigns="campaigns", vehicle_defects="vehicle_defects")
 
 
 def multiway_sql_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks, dealers, campaigns and vehicle defects joined in SQL with comma joins and WHERE conditions.
 
-    Catalyst turns the WHERE conditions into equi-join keys, so no cartesian product is planned.
+    The tables are passed to ``spark.sql`` as DataFrame parameters (no session-wide views). Catalyst turns the
+    WHERE conditions into equi-join keys, so no cartesian product is planned.
     """
-    for name in ("repair_tasks", "dealers", "campaigns", "vehicle_defects"):
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    return spark.sql(MULTIWAY_SQL_JOIN_SPARK_SQL)
+    names = ("repair_tasks", "dealers", "campaigns", "vehicle_defects")
+    return spark.sql(MULTIWAY_SQL_JOIN_TEMPLATE, **{n: read_table(spark, data_dir, n) for n in names})
 
 
 def task_exists_flag(spark: SparkSession, data_dir: str) -> DataFrame:
