@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetload.functions import clean_text, is_blank, is_not_blank, parse_iso_date, strip_ws
@@ -458,3 +458,42 @@ FROM p JOIN vehicle_defects t ON t.product_type = p.product_type AND t.defect_co
   AND t.vin_prefix = p.vin_prefix AND t.chassis_tail = p.chassis_tail
 LEFT JOIN campaigns c ON c.product_type = p.product_type AND c.defect_code = p.defect_code
 """
+
+
+def feed_batch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed batch: rows, rows with a usable key, and late rows, whose source change time is older than the
+    newest source time already received for the same key in an earlier batch.
+
+    Keys are first reduced to one row per (key, batch) with a grouped max, so the running "newest so far" window
+    runs over batches of one key (as many rows as batches), never over the rows of a hot key.
+    """
+    f = _feed(spark, data_dir)
+    keyed = clean_feed_keys(f).select(*FEED_KEYS, "batch_no", "source_ts")
+    per_batch = keyed.groupBy(*FEED_KEYS, "batch_no").agg(F.max("source_ts").alias("_newest"))
+    earlier = Window.partitionBy(*FEED_KEYS).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_batch.select(*FEED_KEYS, "batch_no", F.max("_newest").over(earlier).alias("_prior"))
+    late = keyed.join(prior, FEED_KEYS + ["batch_no"]) \
+        .groupBy("batch_no").agg(F.count(F.lit(1)).alias("keyed_rows"),
+                                 F.count_if(F.col("source_ts") < F.col("_prior")).alias("late_rows"))
+    totals = f.groupBy("batch_no").agg(F.count(F.lit(1)).alias("rows"))
+    return totals.join(late, "batch_no", "left").select(
+        "batch_no", "rows", F.coalesce(F.col("keyed_rows"), F.lit(0)).alias("keyed_rows"),
+        F.coalesce(F.col("late_rows"), F.lit(0)).alias("late_rows"))
+
+
+_KEYED_FEED_SQL = f"""
+SELECT batch_no, source_ts, {q.clean('product_type')} AS product_type, {q.clean('defect_code')} AS defect_code,
+       upper({q.clean('vin_prefix')}) AS vin_prefix, upper({q.clean('chassis_tail')}) AS chassis_tail
+FROM defect_feed"""
+
+FEED_BATCH_LATENESS_SQL = f"""
+WITH k AS (SELECT * FROM ({_KEYED_FEED_SQL}) WHERE product_type IS NOT NULL AND defect_code IS NOT NULL
+           AND vin_prefix IS NOT NULL AND chassis_tail IS NOT NULL),
+b AS (SELECT product_type, defect_code, vin_prefix, chassis_tail, batch_no, max(source_ts) AS newest FROM k GROUP BY ALL),
+p AS (SELECT *, max(newest) OVER (PARTITION BY product_type, defect_code, vin_prefix, chassis_tail ORDER BY batch_no
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM b),
+l AS (SELECT k.batch_no, count(*) AS keyed_rows, count(*) FILTER (WHERE k.source_ts < p.prior) AS late_rows
+      FROM k JOIN p USING (product_type, defect_code, vin_prefix, chassis_tail, batch_no) GROUP BY k.batch_no)
+SELECT t.batch_no, t.rows, coalesce(l.keyed_rows, 0) AS keyed_rows, coalesce(l.late_rows, 0) AS late_rows
+FROM (SELECT batch_no, count(*) AS rows FROM defect_feed GROUP BY batch_no) t LEFT JOIN l ON l.batch_no = t.batch_no
+"""

@@ -22,6 +22,7 @@ CASES = [
     ("defect_feed_upsert_changed", P.DEFECT_FEED_UPSERT_CHANGED_SQL),
     ("defect_feed_patch", P.DEFECT_FEED_PATCH_SQL),
     ("campaign_open_date_derive", P.CAMPAIGN_OPEN_DATE_DERIVE_SQL),
+    ("feed_batch_lateness", P.FEED_BATCH_LATENESS_SQL),
 ]
 
 
