@@ -356,12 +356,9 @@ def merge_feed(target: DataFrame, prepared: DataFrame, as_of: dt.datetime, proce
                insert: bool = True, changed_only: bool = False, action: str | None = None) -> DataFrame:
     """Merge prepared feed rows into a vehicle defect snapshot (see ``fleetload.operators.loads.upsert``)."""
     src = prepared.select(*FEED_KEYS, *COMPARED, "open_start_keep")
-    return upsert(target.select(*SNAPSHOT_COLUMNS), src.drop("open_start_keep").join(
-        src.select(*FEED_KEYS, "open_start_keep"), FEED_KEYS), FEED_KEYS,
-        keep={"open_start_date": F.col("open_start_keep")},
-        stamp={"last_updt_process": F.lit(process),
-               "last_updt_ts": F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")},
-        insert=insert, changed_only=changed_only, action=action)
+    stamp = {"last_updt_process": F.lit(process), "last_updt_ts": F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")}
+    return upsert(target.select(*SNAPSHOT_COLUMNS), src, FEED_KEYS, keep={"open_start_date": F.col("open_start_keep")},
+                  stamp=stamp, insert=insert, changed_only=changed_only, action=action)
 
 
 def _commit_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
