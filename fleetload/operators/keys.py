@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetload.session import work_dir
+from fleetload.session import ship_package, work_dir
 
 _SUMMARY_SCHEMA = ("pid int, n long, first_g string, first_t string, last_g string, last_t string, "
                    "last_g_change long, last_t_change long, ties_after_last_g long")
@@ -173,6 +173,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], *, partition_by: Sequence[
     spark = df.sparkSession
     outputs = outputs or {"pos": "row_number"}
     work_dir(spark)
+    ship_package(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_exprs = [F.col(c) for c in partition_by]
     sort_exprs = [c.asc() for c in group_exprs] + list(order)

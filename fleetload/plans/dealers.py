@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetload.plans import sqlparts as q
-from fleetload.session import read_table
+from fleetload.session import read_table, ship_package
 
 
 def _dealers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,7 @@ def python_udfs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The SQL registration is dropped afterwards; the result keeps the SQL column, checked equal to the API one.
     """
+    ship_package(spark)
     greet_udf = F.udf(greet, "string", useArrow=True)
     full_udf = F.udf(lambda c: _full_name_of(c), "string", useArrow=True)
     d = _dealers(spark, data_dir)

@@ -23,7 +23,7 @@ from fleetload.operators.loads import latest_per_key, new_rows
 from fleetload.functions.text import WHITESPACE_CHARS
 from fleetload.plans import sqlparts as q
 from fleetload.plans.tasks import TASK_COLUMNS
-from fleetload.session import new_work_path, read_table, table_path, work_dir
+from fleetload.session import new_work_path, path_exists, read_table, table_path, work_dir
 from fleetload.sources import audit
 
 BUSINESS_KEY = ["vin_prefix", "chassis_tail", "dealer_code", "defect_code", "repair_order_no"]
@@ -200,13 +200,9 @@ class TaskTable:
 
     def read(self) -> DataFrame:
         base = self.spark.read.parquet(self.base_path).select(*TASK_COLUMNS)
-        try:
-            extra = self.spark.read.parquet(self.append_path).select(*TASK_COLUMNS)
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
+        if not path_exists(self.spark, self.append_path):
             return base
-        return base.unionByName(extra)
+        return base.unionByName(self.spark.read.parquet(self.append_path).select(*TASK_COLUMNS))
 
     def append(self, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.append_path)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetload.functions.events import normalised_status
+from fleetload.session import path_exists
 
 # Declared schema of a status file line, as read by the JSON source (event_ts keeps milliseconds).
 STATUS_STREAM_SCHEMA = ("event_id bigint, vin string, defect_code string, dealer_code string, status string, "
@@ -100,14 +101,8 @@ def stored_schema(spark: SparkSession, pattern: str, schema_path: str) -> T.Stru
     Inference is one batch pass over the files (fields sorted by name, numbers and text mixed become text, a
     ``corrupt_record`` column when malformed lines exist). A restart reuses the stored schema unchanged.
     """
-    try:
-        text = spark.read.text(schema_path).first()
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        text = None
-    if text is not None:
-        return T.StructType.fromJson(json.loads(text[0]))
+    if path_exists(spark, schema_path):
+        return T.StructType.fromJson(json.loads(spark.read.text(schema_path).first()[0]))
     schema = spark.read.options(mode="PERMISSIVE", columnNameOfCorruptRecord="corrupt_record").json(pattern).schema
     spark.createDataFrame([(schema.json(),)], "s string").coalesce(1).write.text(schema_path)
     return schema
