@@ -164,3 +164,27 @@ def test_columns_with_dots_and_hyphens(spark):
     df = spark.createDataFrame([(1, 2), (3, 2), (None, 1)], "`reading.low` int, `reading-high` int")
     kept = df.filter(col_named("reading.low") <= col_named("reading-high")).collect()
     assert [tuple(r) for r in kept] == [(1, 2)]
+
+
+def test_upsert_with_empty_source_or_target(spark):
+    target = spark.createDataFrame([(1, "a")], "k int, v string")
+    empty = spark.createDataFrame([], "k int, v string")
+    assert sorted(map(tuple, loads.upsert(target, empty, ["k"]).collect())) == [(1, "a")]
+    assert sorted(map(tuple, loads.upsert(empty, target, ["k"]).collect())) == [(1, "a")]
+    assert loads.upsert(empty, empty, ["k"]).count() == 0
+
+
+def test_null_keys_never_match_in_new_rows(spark):
+    source = spark.createDataFrame([(None, "x"), ("k", "y"), ("z", "w")], "k string, v string")
+    target = spark.createDataFrame([(None,), ("k",)], "k string")
+    kept = loads.new_rows(source, target, {"k": F.col("k")}, ["k"]).collect()
+    assert sorted((r.k is None, r.v) for r in kept) == [(False, "w"), (True, "x")]
+
+
+def test_continuous_map_over_a_rate_stream(spark, tmp_path):
+    from fleetload.streaming.files import continuous_map
+    rate = spark.readStream.format("rate").option("rowsPerSecond", 20).option("numPartitions", 1).load()
+    out = continuous_map(rate, lambda df: df.select((F.col("value") * 2).alias("doubled")),
+                         str(tmp_path / "ckpt"), interval="1 second", run_seconds=4)
+    rows = out.collect()
+    assert rows and all(r.doubled % 2 == 0 for r in rows)
