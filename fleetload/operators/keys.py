@@ -179,8 +179,12 @@ def rank_rows(df: DataFrame, order: Sequence[Column], *, partition_by: Sequence[
     sort_exprs = [c.asc() for c in group_exprs] + list(order)
     ties = list(tie_by) if tie_by is not None else None
     base_cols = list(df.columns)
-    tie_cols = ties if ties is not None else [F.col(c) for c in base_cols]
-    staged = df.withColumns({"_gk": _key_json(group_exprs), "_tk": _key_json(group_exprs + tie_cols)})
+    if all(kind == "row_number" for kind in outputs.values()):
+        # row numbers never look at ties: the tie key is just the group key
+        staged = df.withColumn("_gk", _key_json(group_exprs)).withColumn("_tk", F.col("_gk"))
+    else:
+        tie_cols = ties if ties is not None else [F.col(c) for c in base_cols]
+        staged = df.withColumns({"_gk": _key_json(group_exprs), "_tk": _key_json(group_exprs + tie_cols)})
     ranged = staged.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs).checkpoint(eager=True)
     ranged = ranged.withColumn("_pid", F.spark_partition_id())
     summaries = [r.asDict() for r in ranged.select("_pid", "_gk", "_tk")
