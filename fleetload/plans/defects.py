@@ -165,6 +165,7 @@ def status_lookup_from_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each campaign status through a lookup built from literal rows; unknown and NULL are 'Unknown'."""
     lookup = spark.createDataFrame(STATUS_DESCRIPTIONS, "code string, description string")
     counts = _defects(spark, data_dir).groupBy("camp_status").agg(F.count(F.lit(1)).alias("rows"))
+    # the lookup is the five literal rows above, so broadcasting it is bounded by construction
     j = counts.join(F.broadcast(lookup), counts["camp_status"] == lookup["code"], "left")
     return j.select("camp_status", F.coalesce(F.col("description"), F.lit("Unknown")).alias("description"), "rows")
 

@@ -577,7 +577,7 @@ def cached_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
         dealers_per_region = active.groupBy("region").agg(F.count(F.lit(1)).alias("active_dealers"))
         t = _tasks(spark, data_dir).select(F.col("dealer_code").alias("dealer_no"))
         per_dealer = t.groupBy("dealer_no").agg(F.count(F.lit(1)).alias("n"))
-        tasks_per_region = per_dealer.join(F.broadcast(active), "dealer_no") \
+        tasks_per_region = per_dealer.join(checked_broadcast(active, MASTER_ROWS), "dealer_no") \
             .groupBy("region").agg(F.sum("n").alias("tasks"))
         out = dealers_per_region.join(tasks_per_region, "region", "left") \
             .select("region", "active_dealers", F.coalesce(F.col("tasks"), F.lit(0)).cast("bigint").alias("tasks"))
