@@ -291,3 +291,41 @@ def partitioned_table_write(spark: SparkSession, data_dir: str, table: str | Non
 
 
 PARTITIONED_TABLE_WRITE_SQL = "SELECT * FROM vehicle_defects"
+
+
+# Age bands of an open campaign, in days since its status date: (label, lower bound inclusive).
+AGE_BANDS = [("<30d", 0), ("30-89d", 30), ("90-179d", 90), ("180d+", 180)]
+
+
+def vehicle_campaign_backlog(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
+    """Open campaign rows and distinct vehicles per reserving dealer's region and age band, for repair planning.
+
+    Open means the campaign status is not repaired ('20') or closed ('30'); NULL counts as open. The region is
+    the reserving dealer's (NULL when no dealer is reserved or the code is unknown); the age is counted in days
+    from the status date to ``as_of`` ('unknown' without a date). The dealer master is broadcast after a size
+    check, and the distinct-vehicle count aggregates by vehicle first, so a busy region is spread over tasks.
+    """
+    v = _defects(spark, data_dir).filter(~F.coalesce(F.col("camp_status").isin("20", "30"), F.lit(False)))
+    d = read_table(spark, data_dir, "dealers").select(F.col("dealer_code").alias("reserve_dealer"), "region")
+    j = v.join(checked_broadcast(d, MASTER_ROWS), "reserve_dealer", "left")
+    age = F.datediff(F.lit(as_of), F.col("camp_status_date"))
+    band = F.when(age.isNull(), F.lit("unknown"))
+    for label, lower in reversed(AGE_BANDS):
+        band = band.when(age >= lower, F.lit(label))
+    band = band.otherwise(F.lit("<30d"))
+    return j.groupBy("region", band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("open_rows"), F.count_distinct("vin_prefix", "chassis_tail").alias("vehicles"))
+
+
+VEHICLE_CAMPAIGN_BACKLOG_SQL = """
+SELECT d.region,
+       CASE WHEN v.camp_status_date IS NULL THEN 'unknown'
+            WHEN date_diff('day', v.camp_status_date, DATE '2026-07-01') >= 180 THEN '180d+'
+            WHEN date_diff('day', v.camp_status_date, DATE '2026-07-01') >= 90 THEN '90-179d'
+            WHEN date_diff('day', v.camp_status_date, DATE '2026-07-01') >= 30 THEN '30-89d'
+            ELSE '<30d' END AS age_band,
+       count(*) AS open_rows, count(DISTINCT (v.vin_prefix, v.chassis_tail)) AS vehicles
+FROM vehicle_defects v LEFT JOIN dealers d ON d.dealer_code = v.reserve_dealer
+WHERE NOT coalesce(v.camp_status IN ('20', '30'), false)
+GROUP BY ALL
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("clustered_defect_layout", P.CLUSTERED_DEFECT_LAYOUT_SQL),
     ("vehicle_set_operations", P.VEHICLE_SET_OPERATIONS_SQL),
     ("partitioned_table_write", P.PARTITIONED_TABLE_WRITE_SQL),
+    ("vehicle_campaign_backlog", P.VEHICLE_CAMPAIGN_BACKLOG_SQL),
 ]
 
 
