@@ -118,14 +118,14 @@ def _carries(summaries: list) -> dict:
     return out
 
 
-def _assigner(carries: dict, outputs: dict, base: int, keep: list):
+def _assigner(carries, outputs: dict, base: int, keep: list):
     def assign(batches):
         st = None
         for pdf in batches:
             if pdf.empty:
                 continue
             pid = int(pdf["_pid"].iloc[0])
-            c = carries[pid]
+            c = carries.value[pid]
             if st is None:
                 st = {"i": c["offset"], "last_g": None, "last_t": None, "gs": c["gs"], "ts": c["ts"],
                       "dense": c["dense"], "first": True}
@@ -189,7 +189,8 @@ def rank_rows(df: DataFrame, order: Sequence[Column], *, partition_by: Sequence[
     ranged = ranged.withColumn("_pid", F.spark_partition_id())
     summaries = [r.asDict() for r in ranged.select("_pid", "_gk", "_tk")
                  .mapInPandas(_summarise, _SUMMARY_SCHEMA).collect()]
-    carries = _carries(summaries)
+    # one small entry per partition: a broadcast bounded by the partition count
+    carries = spark.sparkContext.broadcast(_carries(summaries))
     schema = T.StructType(list(df.schema.fields) + [T.StructField(k, T.LongType(), False) for k in outputs])
     return ranged.mapInPandas(_assigner(carries, outputs, offset, base_cols), schema)
 
