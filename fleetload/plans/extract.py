@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetload.functions import (
@@ -295,7 +295,6 @@ def top_k_dealers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
     order = [F.col("rows").desc(), F.col("dealer_code").asc_nulls_last()]
     top = counts.orderBy(*order).limit(k)
-    from pyspark.sql import Window
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("pos"), "dealer_code", "rows")
 
 

@@ -16,7 +16,7 @@ from fleetload.functions import clean_text, is_blank, is_not_blank, parse_iso_da
 from fleetload.operators.cleanse import fill_blanks as fill_blank_values
 from fleetload.operators.loads import changed_columns, duplicate_rows, exists_flag, latest_per_key, upsert
 from fleetload.operators.quality import (
-    expect_or_drop, quarantine, rule_counts, split_valid, violation_count,
+    expect_or_drop, passes_all, quarantine, rule_counts, split_valid, violation_count,
 )
 from fleetload.plans import sqlparts as q
 from fleetload.session import new_work_path, read_table
@@ -271,7 +271,6 @@ def build_layers(feed: DataFrame, base: str) -> dict[str, DataFrame]:
 
 
 def _all_pass() -> Column:
-    from fleetload.operators.quality import passes_all
     return passes_all(feed_rules())
 
 
