@@ -91,3 +91,53 @@ def sparse_line_ids(spark: SparkSession, data_dir: str, start: int = 0) -> DataF
     """A unique 64-bit id above ``start`` for every message line, assigned without a shuffle."""
     m = _messages(spark, data_dir).select("file_name", "line_no")
     return sparse_ids(m, start, "line_id")
+
+
+# Repair lifecycle: a step that requires earlier steps. PARTS_ORDERED is optional and CANCELLED ends any step.
+REQUIRED_BEFORE = {"REPAIRED": ["OPENED"], "CLOSED": ["OPENED", "REPAIRED"]}
+
+
+def status_message_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dealer: vehicle campaigns reported, and those whose status events skip a required lifecycle step
+    (e.g. REPAIRED without OPENED), after dropping broken lines and replays.
+
+    The dealer of a vehicle campaign is the one of its latest event. Steps seen are grouped flags per
+    (vin, defect code) and then counts per dealer, both pre-aggregated before their shuffles.
+    """
+    ev = parsed_events(_messages(spark, data_dir))
+    first_arrival = ev.groupBy("event_id").agg(F.min(F.struct("file_seq", "line_no", "vin", "defect_code",
+                                                                "dealer_code", "status", "event_ts")).alias("e")) \
+        .select("event_id", "e.*")
+    steps = sorted({s for req in REQUIRED_BEFORE.values() for s in req} | set(REQUIRED_BEFORE))
+    per_pair = first_arrival.groupBy("vin", "defect_code").agg(
+        *[F.max((F.col("status") == s).cast("int")).alias(f"_{s}") for s in steps],
+        F.max(F.struct("event_ts", "event_id", "dealer_code")).alias("_last"))
+    gap = F.lit(False)
+    for step, required in REQUIRED_BEFORE.items():
+        missing = F.lit(False)
+        for r in required:
+            missing = missing | (F.col(f"_{r}") == 0)
+        gap = gap | ((F.col(f"_{step}") == 1) & missing)
+    flagged = per_pair.select(F.col("_last.dealer_code").alias("dealer_code"), gap.alias("_gap"),
+                              ((F.col("_OPENED") == 0) & ((F.col("_REPAIRED") == 1) | (F.col("_CLOSED") == 1)))
+                              .alias("_no_open"))
+    return flagged.groupBy("dealer_code").agg(F.count(F.lit(1)).alias("campaigns"),
+                                              F.count_if("_gap").alias("gap_campaigns"),
+                                              F.count_if("_no_open").alias("missing_opened"))
+
+
+STATUS_MESSAGE_GAPS_SQL = f"""
+WITH v AS (SELECT * FROM ({_JSON_FIELDS_SQL}) WHERE event_id IS NOT NULL AND vin IS NOT NULL
+           AND defect_code IS NOT NULL AND status IS NOT NULL AND event_ts IS NOT NULL),
+d AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY file_seq, line_no) AS rn
+                                  FROM v) WHERE rn = 1),
+p AS (SELECT vin, defect_code, bool_or(status = 'OPENED') AS o, bool_or(status = 'REPAIRED') AS r,
+             bool_or(status = 'CLOSED') AS c FROM d GROUP BY vin, defect_code),
+l AS (SELECT vin, defect_code, dealer_code FROM (
+        SELECT *, row_number() OVER (PARTITION BY vin, defect_code ORDER BY event_ts DESC, event_id DESC) AS rn FROM d)
+      WHERE rn = 1)
+SELECT l.dealer_code, count(*) AS campaigns,
+       count(*) FILTER (WHERE (p.r AND NOT p.o) OR (p.c AND (NOT p.o OR NOT p.r))) AS gap_campaigns,
+       count(*) FILTER (WHERE NOT p.o AND (p.r OR p.c)) AS missing_opened
+FROM p JOIN l USING (vin, defect_code) GROUP BY l.dealer_code
+"""

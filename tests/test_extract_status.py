@@ -23,6 +23,7 @@ CASES = [
     (X, "sql_view_query", X.SQL_VIEW_QUERY_SQL),
     (S, "status_event_latest", S.STATUS_EVENT_LATEST_SQL),
     (S, "broadcast_lookup_join", S.BROADCAST_LOOKUP_JOIN_SQL),
+    (S, "status_message_gaps", S.STATUS_MESSAGE_GAPS_SQL),
 ]
 
 
