@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fleetload.functions.events import event_time, normalised_status, parse_status_message
 from fleetload.functions.text import ISO_DATETIME_PATTERN
 from fleetload.operators.joins import checked_broadcast
-from fleetload.operators.keys import sparse_ids
+from fleetload.functions import days_between
+from fleetload.operators.keys import rank_rows, sparse_ids
 from fleetload.plans import sqlparts as q
 from fleetload.session import read_table
 
@@ -34,10 +35,7 @@ def status_event_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     Replays collapse to their earliest arrival with a grouped ``min``; the latest event per pair is a grouped
     ``max``; both pre-aggregate before the shuffle.
     """
-    ev = parsed_events(_messages(spark, data_dir))
-    first_arrival = ev.groupBy("event_id").agg(F.min(F.struct("file_seq", "line_no", "vin", "defect_code",
-                                                                "dealer_code", "status", "event_ts")).alias("e")) \
-        .select("event_id", "e.vin", "e.defect_code", "e.dealer_code", "e.status", "e.event_ts")
+    first_arrival = first_arrivals(parsed_events(_messages(spark, data_dir)))
     latest = first_arrival.groupBy("vin", "defect_code").agg(
         F.max(F.struct("event_ts", "event_id", "status", "dealer_code")).alias("l"),
         F.count_distinct("event_id").alias("events"))
@@ -104,10 +102,7 @@ def status_message_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     The dealer of a vehicle campaign is the one of its latest event. Steps seen are grouped flags per
     (vin, defect code) and then counts per dealer, both pre-aggregated before their shuffles.
     """
-    ev = parsed_events(_messages(spark, data_dir))
-    first_arrival = ev.groupBy("event_id").agg(F.min(F.struct("file_seq", "line_no", "vin", "defect_code",
-                                                                "dealer_code", "status", "event_ts")).alias("e")) \
-        .select("event_id", "e.*")
+    first_arrival = first_arrivals(parsed_events(_messages(spark, data_dir)))
     steps = sorted({s for req in REQUIRED_BEFORE.values() for s in req} | set(REQUIRED_BEFORE))
     per_pair = first_arrival.groupBy("vin", "defect_code").agg(
         *[F.max((F.col("status") == s).cast("int")).alias(f"_{s}") for s in steps],
@@ -141,3 +136,57 @@ SELECT l.dealer_code, count(*) AS campaigns,
        count(*) FILTER (WHERE NOT p.o AND (p.r OR p.c)) AS missing_opened
 FROM p JOIN l USING (vin, defect_code) GROUP BY l.dealer_code
 """
+
+
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """One row per event id: the copy from the earliest file and line (later copies are replays)."""
+    return events.groupBy("event_id").agg(F.min(F.struct("file_seq", "line_no", "vin", "defect_code", "dealer_code",
+                                                         "status", "event_ts")).alias("e")).select("event_id", "e.*")
+
+
+def dealer_repair_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repairing dealer and campaign: repaired vehicles and the exact median and 90th percentile (nearest
+    rank) of days from the first OPENED to the first REPAIRED status event of a vehicle campaign.
+
+    Percentiles come from per-group row numbers of the distributed ``rank_rows`` and the group sizes, so no group
+    of durations is ever collected into one task.
+    """
+    fa = first_arrivals(parsed_events(_messages(spark, data_dir)))
+    pairs = fa.groupBy("vin", "defect_code").agg(
+        F.min(F.when(F.col("status") == "OPENED", F.col("event_ts"))).alias("opened"),
+        F.min(F.when(F.col("status") == "REPAIRED", F.struct("event_ts", "event_id", "dealer_code"))).alias("rep"))
+    durations = pairs.filter(F.col("opened").isNotNull() & F.col("rep").isNotNull()
+                             & (F.col("rep.event_ts") >= F.col("opened"))) \
+        .select(F.col("rep.dealer_code").alias("dealer_code"), "defect_code",
+                days_between("opened", "rep.event_ts").alias("days"), F.col("rep.event_id").alias("event_id"))
+    ranked = rank_rows(durations, [F.col("days").asc(), F.col("event_id").asc()],
+                       partition_by=["dealer_code", "defect_code"], outputs={"rn": "row_number"})
+    sizes = durations.groupBy(F.col("dealer_code").alias("_d"), F.col("defect_code").alias("_c")) \
+        .agg(F.count(F.lit(1)).alias("repaired"))
+    j = ranked.join(checked_broadcast(sizes, MASTER_ROWS),
+                    F.col("dealer_code").eqNullSafe(F.col("_d")) & (F.col("defect_code") == F.col("_c")))
+    k50 = F.ceil(F.col("repaired") * 0.5)
+    k90 = F.ceil(F.col("repaired") * 0.9)
+    return j.groupBy("dealer_code", "defect_code", "repaired").agg(
+        F.max(F.when(F.col("rn") == k50, F.col("days"))).alias("median_days"),
+        F.max(F.when(F.col("rn") == k90, F.col("days"))).alias("p90_days"))
+
+
+DEALER_REPAIR_TURNAROUND_SQL = f"""
+WITH v AS (SELECT * FROM ({_JSON_FIELDS_SQL}) WHERE event_id IS NOT NULL AND vin IS NOT NULL
+           AND defect_code IS NOT NULL AND status IS NOT NULL AND event_ts IS NOT NULL),
+d AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY file_seq, line_no) AS rn
+                                  FROM v) WHERE rn = 1),
+o AS (SELECT vin, defect_code, min(event_ts) AS opened FROM d WHERE status = 'OPENED' GROUP BY ALL),
+r AS (SELECT vin, defect_code, event_ts, event_id, dealer_code FROM (
+        SELECT *, row_number() OVER (PARTITION BY vin, defect_code ORDER BY event_ts, event_id, dealer_code NULLS FIRST)
+          AS rn FROM d WHERE status = 'REPAIRED') WHERE rn = 1),
+t AS (SELECT r.dealer_code, r.defect_code, r.event_id, {q.days('o.opened', 'r.event_ts')} AS days
+      FROM o JOIN r USING (vin, defect_code) WHERE r.event_ts >= o.opened),
+k AS (SELECT *, row_number() OVER (PARTITION BY dealer_code, defect_code ORDER BY days, event_id) AS rn,
+             count(*) OVER (PARTITION BY dealer_code, defect_code) AS n FROM t)
+SELECT dealer_code, defect_code, n AS repaired,
+       max(CASE WHEN rn = CAST(ceil(n * 0.5) AS BIGINT) THEN days END) AS median_days,
+       max(CASE WHEN rn = CAST(ceil(n * 0.9) AS BIGINT) THEN days END) AS p90_days
+FROM k GROUP BY dealer_code, defect_code, n
+"""

@@ -24,6 +24,7 @@ CASES = [
     (S, "status_event_latest", S.STATUS_EVENT_LATEST_SQL),
     (S, "broadcast_lookup_join", S.BROADCAST_LOOKUP_JOIN_SQL),
     (S, "status_message_gaps", S.STATUS_MESSAGE_GAPS_SQL),
+    (S, "dealer_repair_turnaround", S.DEALER_REPAIR_TURNAROUND_SQL),
 ]
 
 
@@ -67,3 +68,32 @@ def test_sparse_ids_unique_and_above_start(spark, sf_dir):
     n = spark.read.parquet(f"{sf_dir}/status_messages.parquet").count()
     agg = ids.agg(F.count("line_id"), F.count_distinct("line_id"), F.min("line_id")).first()
     assert agg[0] == n == agg[1] and agg[2] > 100
+
+
+def test_repair_turnaround_percentiles_on_built_events(spark, tmp_path):
+    import json
+
+    from tests.oracle import duck_connection
+    # made-up status events: dealer 00001 repairs campaign D1 on three vehicles after 1, 2 and 10 days (one replay,
+    # one broken line); dealer 00002 once after 4 days; one vehicle repaired before it was opened is left out
+    events = [("V1", "D1", "OPENED", "2025-01-01T00:00:00.000", "00001"),
+              ("V1", "D1", "REPAIRED", "2025-01-02T00:00:00.000", "00001"),
+              ("V2", "D1", "OPENED", "2025-01-01T00:00:00.000", "00001"),
+              ("V2", "D1", "REPAIRED", "2025-01-03T00:00:00.000", "00001"),
+              ("V3", "D1", "OPENED", "2025-01-01T00:00:00.000", "00001"),
+              ("V3", "D1", "REPAIRED", "2025-01-11T00:00:00.000", "00001"),
+              ("V4", "D1", "OPENED", "2025-02-01T00:00:00.000", "00002"),
+              ("V4", "D1", "repaired ", "2025-02-05T00:00:00.000", "00002"),
+              ("V5", "D2", "REPAIRED", "2025-01-01T00:00:00.000", "00003"),
+              ("V5", "D2", "OPENED", "2025-01-05T00:00:00.000", "00003")]
+    bodies = [json.dumps({"event_id": i, "vin": v, "defect_code": d, "dealer_code": dl, "status": s, "event_ts": t})
+              for i, (v, d, s, t, dl) in enumerate(events)]
+    rows = [("f1.json", 1, dt.datetime(2025, 3, 1), n + 1, b) for n, b in enumerate(bodies)]
+    rows += [("f2.json", 2, dt.datetime(2025, 3, 2), 1, bodies[1]), ("f2.json", 2, dt.datetime(2025, 3, 2), 2, '{"event_id": 9')]
+    d = tmp_path / "tables"
+    spark.createDataFrame(rows, "file_name string, file_seq long, arrived_at timestamp_ntz, line_no int, body string") \
+        .write.parquet(str(d / "status_messages.parquet"))
+    got = {(r.dealer_code, r.defect_code): (r.repaired, r.median_days, r.p90_days)
+           for r in S.dealer_repair_turnaround(spark, str(d)).collect()}
+    assert got == {("00001", "D1"): (3, 2.0, 10.0), ("00002", "D1"): (1, 4.0, 4.0)}
+    assert_same(S.dealer_repair_turnaround(spark, str(d)), duck_connection(str(d)), S.DEALER_REPAIR_TURNAROUND_SQL)
