@@ -143,8 +143,8 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = 1024, end_i
     ``offset``.
     """
     spark = docs.sparkSession
-    pieces = numbered(token_pieces(docs, definition, capacity, end_id), "length", ["doc_id", "piece", "ids_crc32"],
-                      "token-pieces")
+    pieces = staged(token_pieces(docs, definition, capacity, end_id), "token-pieces")  # sorting reads its input twice
+    pieces = numbered(pieces, "length", ["doc_id", "piece", "ids_crc32"], "sorted-pieces")
     pieces = staged(pieces.drop("rows"), "numbered-pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = spark.sparkContext.broadcast(packing_plan(counts, capacity))
