@@ -26,7 +26,7 @@ from fleetload.llm.words import column_words, mix, shingles
 from fleetload.session import ship_package
 
 #: Sets of a region, or of a slice, that are compared in one go.
-REGION_LIMIT = 256
+REGION_LIMIT = 512
 
 
 def set_keys(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:

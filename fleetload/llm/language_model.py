@@ -29,7 +29,9 @@ WORD_SHARE = 2.0**-20
 #: Pairs and triples of words with at least this share are kept: 2**16 of either at most.
 GRAM_SHARE = 2.0**-16
 _M = 1 << 20
-_FLUSH = 1 << 22
+_FLUSH = 1 << 20
+#: Texts whose tokens are held at a time.
+_ROWS = 500
 _STEPS = 4  # histogram steps for each doubling of an estimate
 
 
@@ -65,6 +67,13 @@ def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, at[1:], END), at + np.arange(len(at))
 
 
+def _few(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into smaller ones, so that memory follows the length of a few texts only."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(low, _ROWS)
+
+
 def _grams(tokens: np.ndarray, gram_words: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each token the previous word's number, and the keys of the context pair, the pair and the triple, or 0."""
     own = _lookup(gram_words, np.arange(1, len(gram_words) + 1), tokens)
@@ -78,7 +87,7 @@ def _grams(tokens: np.ndarray, gram_words: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def _summed(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Count equal values; memory holds a few million at most before their counts are passed on."""
+    """Count equal values; memory holds about a million before their counts are passed on."""
     held, size = [], 0
     for values in arrays:
         held.append(values)
@@ -140,7 +149,7 @@ def corpus_counts(docs: DataFrame) -> tuple[Counts, DataFrame]:
     texts = docs.select("text")
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _summed(tokens_of(x["text"])[0] for x in batches)
+        return _summed(tokens_of(x["text"])[0] for x in _few(batches))
 
     table = staged(texts.mapInArrow(words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     tokens, vocabulary = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -157,7 +166,7 @@ def corpus_counts(docs: DataFrame) -> tuple[Counts, DataFrame]:
 
     def grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def keys() -> Iterator[np.ndarray]:
-            for batch in batches:
+            for batch in _few(batches):
                 _, _, pair, triple = _grams(tokens_of(batch["text"])[0], gram_words.value)
                 yield pair[pair > 0]
                 yield triple[triple > 0]
@@ -186,7 +195,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def codes() -> Iterator[np.ndarray]:
-            for batch in batches:
+            for batch in _few(batches):
                 kind, *raised = _features(tokens_of(batch["text"])[0], shared.value, 1)
                 steps = [np.where(x > 0, np.clip(np.round(_STEPS * np.log2(np.maximum(x, 1e-9))), -127, 127) + 128, 0)
                          for x in raised]
@@ -203,7 +212,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, row = shared.value, TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in _few(batches):
             tokens, at = tokens_of(batch["text"])
             kind, two, three = _features(tokens, own, 0)
             w = weights.value[kind]
@@ -211,7 +220,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             seen = _lookup(own.words, own.word_counts, tokens)
             rare = seen == 0
             base = np.where(rare, 0, np.log10(own.base(seen)))
-            sums = [np.add.reduceat(x, at[:-1]) for x in (gain, base, ~rare)] if batch.num_rows else [[], [], []]
+            sums = [np.add.reduceat(x, at[:-1]) for x in (gain, base, ~rare)]
             places = np.r_[0, np.cumsum(rare)][at]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + batch.num_rows)), batch["doc_id"].cast(pa.int64()), batch["held_out"],

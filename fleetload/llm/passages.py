@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,6 +105,23 @@ def aligned_length(one: np.ndarray, other: np.ndarray, slack: int = 3) -> int:
     return good
 
 
+_PLACE = ["doc_id", "at", "before", "after"]
+_REF = [f"ref_{x}" for x in _PLACE]
+
+
+def matched_with_first(found: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Match occurrences, sorted by seed, document and position, with the first of their seed in another document.
+
+    Also tells which occurrences are in the first document of their seed.
+    """
+    seed, doc = found["seed"].to_numpy(), found["doc_id"].to_numpy()
+    first = np.maximum.accumulate(np.where(np.r_[True, seed[1:] != seed[:-1]], np.arange(len(seed)), 0))
+    in_first = doc == doc[first]
+    later = np.flatnonzero(~in_first)
+    one, ref = found.take(pa.array(later)), found.take(pa.array(first[later]))
+    return pa.RecordBatch.from_arrays([*one.columns[1:], *ref.columns[1:]], [*_PLACE, *_REF]), in_first
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 50, k: int = 6, window: int = 16,
                       gap_cost: float = 0.05) -> DataFrame:
     """Find passages of at least ``least_words`` words that an earlier document, by ``doc_id``, has as well.
@@ -134,35 +152,38 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, k: int = 6, window
                 columns[3] += [own[max(a, b - 2 * window) : b].tobytes() for a, b in zip(edges[:-2], chosen, strict=True)]
                 columns[4] += [own[b + k : min(c + k, b + k + 2 * window)].tobytes() for b, c in zip(chosen, edges[2:], strict=True)]
             if columns[0]:
-                yield pa.RecordBatch.from_arrays(
+                found = pa.RecordBatch.from_arrays(
                     [*[pa.array(np.concatenate(x)) for x in columns[:3]], *[pa.array(x, pa.binary()) for x in columns[3:]]],
-                    ["seed", "doc_id", "at", "before", "after"])
+                    ["seed", *_PLACE])
+                found = found.take(pa.array(np.lexsort([found[x].to_numpy() for x in ("at", "doc_id", "seed")])))
+                matched, first = matched_with_first(found)
+                rest = found.filter(pa.array(first))
+                yield pa.RecordBatch.from_arrays(
+                    [*rest.columns, *[pa.nulls(rest.num_rows, x.type) for x in rest.columns[1:]]], ["seed", *_PLACE, *_REF])
+                # matched ones only pass through; their key spreads them
+                yield pa.RecordBatch.from_arrays([matched["at"], *matched.columns], ["seed", *_PLACE, *_REF])
 
-    found = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        seeds, "seed long, doc_id long, at long, before binary, after binary")
-    found = found.repartition("seed").sortWithinPartitions("seed", "doc_id", "at")
+    place, ref = (f"{p}doc_id long, {p}at long, {p}before binary, {p}after binary" for p in ("", "ref_"))
+    found = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(seeds, f"seed long, {place}, {ref}")
+    found = found.repartition(F.col("seed"), F.when(F.col("ref_at").isNotNull(), F.col("doc_id")))
+    found = found.sortWithinPartitions("seed", "doc_id", "at")
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each later document's occurrences of a seed with the first; sorted input needs only that to be held."""
+        """Match each later document's occurrences of a seed with the first; of sorted rows only that is held."""
         held: pa.RecordBatch | None = None
         for batch in batches:
+            done = batch["ref_at"].is_valid()
+            yield batch.filter(done).select([*_PLACE, *_REF])
+            batch = batch.filter(pc.invert(done)).select(["seed", *_PLACE])
             if not batch.num_rows:
                 continue
             if held is not None:
                 batch = pa.concat_batches([held, batch])
-            seed, doc = batch["seed"].to_numpy(), batch["doc_id"].to_numpy()
-            first = np.r_[True, seed[1:] != seed[:-1]]
-            first = np.maximum.accumulate(np.where(first, np.arange(len(seed)), 0))
-            later = np.flatnonzero(doc != doc[first])
-            one, ref = batch.take(pa.array(later)), batch.take(pa.array(first[later]))
-            yield pa.RecordBatch.from_arrays(
-                [*one.columns[1:], *ref.columns[1:]],
-                ["doc_id", "at", "before", "after", "ref_doc_id", "ref_at", "ref_before", "ref_after"])
-            held = batch.slice(int(first[-1]), 1)
-
-    matches = found.mapInArrow(
-        match, "doc_id long, at long, before binary, after binary, ref_doc_id long, ref_at long, ref_before binary, "
-               "ref_after binary")
+            yield matched_with_first(batch)[0]
+            seed = batch["seed"].to_numpy()
+            held = batch.slice(int(np.searchsorted(seed, seed[-1])), 1)
+
+    matches = found.mapInArrow(match, f"{place}, {ref}")
 
     def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "doc_id"):
