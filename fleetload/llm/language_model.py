@@ -3,8 +3,8 @@
 Every training token counts. Words keep exact counts, however rare. Word pairs and triples are kept where they make
 up a fixed share of all tokens; their number is then bounded at any corpus size, and so are the tables that tasks
 receive. Their maximum-likelihood estimates are mixed with the smoothed word frequency by weights that depend on how
-often the context was seen. Expectation maximisation finds the weights on counts from which each token in turn is
-left out, so that a pair seen once earns no trust.
+often the context was seen. Expectation maximisation finds the weights on counts from which each document in turn is
+held out, so that a pair that only one document uses earns no trust.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetload.llm.tables import staged
-from fleetload.llm.words import column_words
+from fleetload.llm.words import column_words, mix
 from fleetload.session import ship_package
 
 #: Stands for the end of a text; as a context, for its beginning.
@@ -103,22 +103,31 @@ def _batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["key", "n"])
 
 
-def _features(tokens: np.ndarray, counts: Counts, left_out: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _in_same_text(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each value occurs in its own text."""
+    _, inverse, n = np.unique(mix(values.astype(np.uint64)) ^ mix(text.astype(np.uint64)), return_inverse=True, return_counts=True)
+    return n[inverse]
+
+
+def _features(tokens: np.ndarray, counts: Counts, text: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token its context's frequency class, and how far pair and triple raise the base probability.
 
-    With ``left_out`` 1 the token itself does not count. Classes: 0 for a rare context, then one for each doubling
+    Where ``text`` numbers the texts, each token is judged by the counts of all other texts. Classes: 0 for a rare context, then one for each doubling
     of the previous word's count, and from 64 on of the previous pair's count.
     """
     one, context, pair, triple = _grams(tokens, counts.gram_words)
     of_one = np.r_[0, counts.gram_word_counts][one]
     of_context, of_pair, of_triple = (_lookup(counts.grams, counts.gram_counts, x) for x in (context, pair, triple))
+    if text is not None:
+        own = (_in_same_text(x, text) for x in (one, context, pair, triple))
+        of_one, of_context, of_pair, of_triple = (
+            np.maximum(x - y, 0) for x, y in zip((of_one, of_context, of_pair, of_triple), own, strict=True))
     kind = np.where(of_context > 0, 64 + np.log2(np.maximum(of_context, 1)).astype(int),
                     np.where(of_one > 0, 1 + np.log2(np.maximum(of_one, 1)).astype(int), 0))
     word = np.where(of_pair > 0, _lookup(counts.words, counts.word_counts, tokens), 0)
     base = counts.base(word)
-    two = np.maximum(of_pair - left_out, 0) / np.maximum(of_one - left_out, 1) / base
-    three = np.maximum(of_triple - left_out, 0) / np.maximum(of_context - left_out, 1) / base
-    return kind, np.where(of_pair > 0, two, 0), np.where((of_triple > 0) & (of_pair > 0), three, 0)
+    two, three = of_pair / np.maximum(of_one, 1) / base, of_triple / np.maximum(of_context, 1) / base
+    return kind, two, np.where(of_pair > 0, three, 0)
 
 
 def mixture_weights(kind: np.ndarray, two: np.ndarray, three: np.ndarray, n: np.ndarray, rounds: int = 60) -> np.ndarray:
@@ -135,7 +144,7 @@ def mixture_weights(kind: np.ndarray, two: np.ndarray, three: np.ndarray, n: np.
             share = w[:, None] * parts
             w = (share / share.sum(axis=0) * n[own]).sum(axis=1)
             w /= w.sum()
-        w = np.maximum(w, [1e-6, 0, 0])
+        w = np.maximum(w, [1e-3, 0, 0])  # any word can follow any other
         weights[k] = w / w.sum()
     return weights
 
@@ -196,7 +205,9 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     def events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def codes() -> Iterator[np.ndarray]:
             for batch in _few(batches):
-                kind, *raised = _features(tokens_of(batch["text"])[0], shared.value, 1)
+                tokens, at = tokens_of(batch["text"])
+                text = np.repeat(np.arange(batch.num_rows), np.diff(at))
+                kind, *raised = _features(tokens, shared.value, text)
                 steps = [np.where(x > 0, np.clip(np.round(_STEPS * np.log2(np.maximum(x, 1e-9))), -127, 127) + 128, 0)
                          for x in raised]
                 yield (kind * 65536 + steps[0] * 256 + steps[1]).astype(np.int64)
@@ -214,7 +225,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         own, row = shared.value, TaskContext.get().partitionId() << 33
         for batch in _few(batches):
             tokens, at = tokens_of(batch["text"])
-            kind, two, three = _features(tokens, own, 0)
+            kind, two, three = _features(tokens, own)
             w = weights.value[kind]
             gain = np.log10(w[:, 0] + w[:, 1] * two + w[:, 2] * three)
             seen = _lookup(own.words, own.word_counts, tokens)

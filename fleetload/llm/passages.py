@@ -1,10 +1,10 @@
 """Passages that documents repeat from earlier documents, exactly or with small edits.
 
 Every text leaves seeds: word runs chosen by their hash, so that equal passages leave equal seeds. A seed carries
-the words up to the next one as short codes. All occurrences of a seed are compared with its first one in the
+the words around it as one-byte codes. All occurrences of a seed are compared with its first one in the
 collection only, so a passage in a thousand documents gives a thousand matches, not a million. Matches that keep
-their order in both documents are chained, and the codes between them are aligned to find where the passage
-starts and ends.
+their order in both documents are chained, and the codes around a chain's ends are aligned to find where the passage
+starts and ends; in one of 256 cases a code takes a differing word for an equal one there.
 """
 
 from __future__ import annotations
@@ -137,7 +137,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, k: int = 6, window
     def seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, at = column_words(batch["text"])
-            codes = (words >> np.uint64(48)).astype("<u2")
+            codes = (words >> np.uint64(56)).astype(np.uint8)
             columns: list[list] = [[], [], [], [], []]
             for doc_id, low, high in zip(batch["doc_id"].to_pylist(), at[:-1], at[1:], strict=True):
                 runs = run_hashes(words[low:high], k)
@@ -145,12 +145,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, k: int = 6, window
                     continue
                 chosen = choose_seeds(runs, window)
                 own = codes[low:high]
-                edges = np.r_[0, chosen, high - low]
                 columns[0].append(runs[chosen].view(np.int64))
                 columns[1].append(np.full(len(chosen), doc_id))
                 columns[2].append(chosen)
-                columns[3] += [own[max(a, b - 2 * window) : b].tobytes() for a, b in zip(edges[:-2], chosen, strict=True)]
-                columns[4] += [own[b + k : min(c + k, b + k + 2 * window)].tobytes() for b, c in zip(chosen, edges[2:], strict=True)]
+                columns[3] += [own[max(0, x - window) : x].tobytes() for x in chosen.tolist()]
+                columns[4] += [own[x + k : x + k + window].tobytes() for x in chosen.tolist()]
             if columns[0]:
                 found = pa.RecordBatch.from_arrays(
                     [*[pa.array(np.concatenate(x)) for x in columns[:3]], *[pa.array(x, pa.binary()) for x in columns[3:]]],
@@ -189,7 +188,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, k: int = 6, window
         for table in whole_groups(batches, "doc_id"):
             doc, at, ref_doc, ref = (table[x].to_numpy() for x in ("doc_id", "at", "ref_doc_id", "ref_at"))
             texts = [table[x].combine_chunks() for x in ("before", "ref_before", "after", "ref_after")]
-            code = lambda column, i: np.frombuffer(texts[column][i].as_py(), dtype="<u2")
+            code = lambda column, i: np.frombuffer(texts[column][i].as_py(), dtype=np.uint8)
             new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (ref_doc[1:] != ref_doc[:-1])])
             spans: dict[int, list[tuple[int, int, int]]] = {}
             for low, high in zip(new, np.r_[new[1:], len(doc)], strict=True):

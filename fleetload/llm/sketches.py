@@ -132,7 +132,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
                         place.alias("place"), place.cast("double").alias("value"))
     inner = texts.select("value").approxQuantile("value", [i / parts for i in range(1, parts)], 0.1 / parts)
-    splits = [float("-inf"), *sorted(set(inner)), float("inf")]
+    splits = [float("-inf"), *sorted({*inner, 0.0}), float("inf")]
     ranges = Bucketizer(splits=splits, inputCol="value", outputCol="range")
     texts = ranges.transform(texts).withColumn("range", F.col("range").cast("int")).drop("value")
     heads = [tuple(x) for x in texts.groupBy("range").agg(F.min("place")).sort("range").collect()]
