@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+#: Largest estimated size of a table that is sent to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged (shuffle join).
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own upper estimate of a table's size, from file sizes and the plan; runs no job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    The bound is checked with a count of at most ``max_rows + 1`` rows, so the check itself stays cheap.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it is known to be small; else ``df``, and Spark picks the join by the sizes it meets."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner", salts: int = 32
@@ -34,9 +36,8 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salts: int = 32) -> DataFrame:
-    """Broadcast ``small`` when its size is proven small; otherwise salt the join so hot keys are split."""
-    n = small.limit(max_broadcast_rows + 1).count()
-    if n <= max_broadcast_rows:
+                   max_bytes: int = BROADCAST_BYTES, salts: int = 32) -> DataFrame:
+    """Broadcast ``small`` when it is known to be small; otherwise salt the join so hot keys are split."""
+    if estimated_bytes(small) <= max_bytes:
         return big.join(F.broadcast(small), list(keys), how)
     return salted_join(big, small, keys, how, salts)

@@ -82,12 +82,6 @@ def join_name(first: str | None, middle: str | None, last: str | None) -> str |
     return " ".join(parts)
 
 
-def _full_name_of(contact) -> str | None:
-    if contact is None:
-        return None
-    return join_name(contact["firstname"], contact["middlename"], contact["lastname"])
-
-
 def python_udfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply one- and multi-argument Python functions (Arrow-batched) from the API and, registered, from SQL.
 
@@ -95,12 +89,14 @@ def python_udfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ship_package(spark)
     greet_udf = F.udf(greet, "string", useArrow=True)
-    full_udf = F.udf(lambda c: _full_name_of(c), "string", useArrow=True)
+    full_udf = F.udf(join_name, "string", useArrow=True)
     d = _dealers(spark, data_dir)
+    names = ["contact.firstname", "contact.middlename", "contact.lastname"]
     spark.udf.register("full_name_of", full_udf)
     try:
         both = d.select("dealer_code", greet_udf("dealer_name").alias("greeting"),
-                        full_udf("contact").alias("full_name"), F.expr("full_name_of(contact)").alias("_sql"))
+                        F.when(F.col("contact").isNotNull(), full_udf(*names)).alias("full_name"),
+                        F.expr(f"CASE WHEN contact IS NOT NULL THEN full_name_of({', '.join(names)}) END").alias("_sql"))
     finally:
         spark.sql("DROP TEMPORARY FUNCTION IF EXISTS full_name_of")
     same = F.col("full_name").eqNullSafe(F.col("_sql"))

@@ -19,7 +19,6 @@ from fleetload.plans.feed import DEFAULT_AS_OF, FEED_KEYS, SNAPSHOT_COLUMNS
 from fleetload.session import new_work_path, read_table
 from fleetload.sources.tables import write_partitioned_table
 
-MASTER_ROWS = 2_000_000
 
 # Campaign status codes and their descriptions.
 STATUS_DESCRIPTIONS = [("00", "Open"), ("05", "Reserved"), ("10", "Scheduled"), ("20", "Repaired"), ("30", "Closed")]
@@ -93,7 +92,9 @@ def numeric_functions(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.least("camp_status_date", "open_start_date", "reserve_date").alias("earliest_date"),
                     digits_to_int("camp_status").alias("status_num"),
                     F.coalesce(F.col("camp_status"), F.lit("99")).alias("status_or_default"),
-                    claim.alias("claim_digits"), F.round(claim, -3).alias("claims_k"))
+                    claim.alias("claim_digits"), 
+                    # a number that rounds beyond the type has no result
+                    F.round(claim.cast("decimal(38,0)"), -3).try_cast("bigint").alias("claims_k"))
 
 
 NUMERIC_FUNCTIONS_SQL = f"""
@@ -101,7 +102,7 @@ SELECT product_type, defect_code, vin_prefix, chassis_tail,
        greatest(camp_status_date, open_start_date, reserve_date) AS latest_date,
        least(camp_status_date, open_start_date, reserve_date) AS earliest_date,
        {q.digits_int('camp_status')} AS status_num, coalesce(camp_status, '99') AS status_or_default,
-       claim_digits, CAST((claim_digits + 500) // 1000 * 1000 AS BIGINT) AS claims_k
+       claim_digits, TRY_CAST((CAST(claim_digits AS HUGEINT) + 500) // 1000 * 1000 AS BIGINT) AS claims_k
 FROM (SELECT *, {q.digits_int('substr(repair_claim_no, 2)', 'BIGINT')} AS claim_digits FROM vehicle_defects)
 """
 
@@ -111,7 +112,7 @@ def campaign_priority_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     v = _defects(spark, data_dir)
     c = _campaigns(spark, data_dir).select("product_type", "defect_code", "severity",
                                            F.upper(strip_ws("stop_sale_flag")).alias("flag"))
-    j = v.join(checked_broadcast(c, MASTER_ROWS), ["product_type", "defect_code"], "left")
+    j = v.join(checked_broadcast(c), ["product_type", "defect_code"], "left")
     status = F.col("camp_status")
     sev = F.col("severity")
     priority = (F.when(F.col("flag") == "Y",
@@ -146,7 +147,7 @@ def recall_notification_list(spark: SparkSession, data_dir: str) -> DataFrame:
                                            .alias("stop_sale"))
     unreachable = read_table(spark, data_dir, "vehicle_status") \
         .filter(F.col("vehicle_status_code").isin("005", "007")).select("vin_prefix", "chassis_tail")
-    j = v.join(checked_broadcast(c, MASTER_ROWS), ["product_type", "defect_code"]) \
+    j = v.join(checked_broadcast(c), ["product_type", "defect_code"]) \
         .join(unreachable, ["vin_prefix", "chassis_tail"], "left_anti")
     return j.select(*FEED_KEYS, "title", "severity", "stop_sale")
 
@@ -307,7 +308,7 @@ def vehicle_campaign_backlog(spark: SparkSession, data_dir: str, as_of: dt.date
     """
     v = _defects(spark, data_dir).filter(~F.coalesce(F.col("camp_status").isin("20", "30"), F.lit(False)))
     d = read_table(spark, data_dir, "dealers").select(F.col("dealer_code").alias("reserve_dealer"), "region")
-    j = v.join(checked_broadcast(d, MASTER_ROWS), "reserve_dealer", "left")
+    j = v.join(checked_broadcast(d), "reserve_dealer", "left")
     age = F.datediff(F.lit(as_of), F.col("camp_status_date"))
     band = F.when(age.isNull(), F.lit("unknown"))
     for label, lower in reversed(AGE_BANDS):

@@ -16,7 +16,7 @@ from fleetload.functions import (
     clean_text, digits_to_int, parse_iso_date, parse_iso_datetime, strip_ws,
 )
 from fleetload.operators.cleanse import blanks_to_null, recode_by_lookup as recode_by_lookup_op
-from fleetload.operators.joins import checked_broadcast
+from fleetload.operators.joins import skew_safe_join
 from fleetload.operators.keys import max_or_zero, rank_rows
 from fleetload.operators.layout import partition_profile as partition_profile_op
 from fleetload.operators.loads import latest_per_key, new_rows
@@ -36,7 +36,6 @@ CONFORMED = ["vin_prefix", "chassis_tail", "dealer_code", "defect_code", "repair
              "dealer_market", "emp_id"]
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 DEFAULT_RUN_DATE = dt.date(2026, 7, 1)
-MASTER_ROWS = 2_000_000
 
 
 def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +127,7 @@ def recode_by_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _extract(spark, data_dir).select("repair_order_no", "dealer_code")
     d = read_table(spark, data_dir, "dealers")
     out = recode_by_lookup_op(x, clean_text("dealer_code"), d, "dealer_code", "dealer_name", "dealer_label",
-                              F.col("dealer_code"), MASTER_ROWS)
+                              F.col("dealer_code"))
     return out.select("repair_order_no", "dealer_code", "dealer_label")
 
 
@@ -313,7 +312,7 @@ def skewed_dealer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     x = _extract(spark, data_dir).select(strip_ws("dealer_code").alias("dealer_code"), "repair_order_no")
     d = read_table(spark, data_dir, "dealers").select("dealer_code", "region")
-    j = x.join(checked_broadcast(d, MASTER_ROWS), "dealer_code")
+    j = skew_safe_join(x, d, ["dealer_code"])
     return j.groupBy("dealer_code", "region").agg(F.count(F.lit(1)).alias("rows"),
                                                   F.count_distinct("repair_order_no").alias("distinct_orders"))
 

@@ -13,7 +13,6 @@ from fleetload.operators.keys import rank_rows, sparse_ids
 from fleetload.plans import sqlparts as q
 from fleetload.session import read_table
 
-MASTER_ROWS = 2_000_000
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def status_event_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.struct("event_ts", "event_id", "status", "dealer_code")).alias("l"),
         F.count_distinct("event_id").alias("events"))
     c = read_table(spark, data_dir, "campaigns").select("defect_code", "product_type")
-    j = latest.join(checked_broadcast(c, MASTER_ROWS), "defect_code", "left")
+    j = latest.join(checked_broadcast(c), "defect_code", "left")
     return j.select("vin", "defect_code", "product_type", "l.status", "l.event_ts", "l.dealer_code", "events")
 
 
@@ -73,7 +72,7 @@ def broadcast_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _messages(spark, data_dir).select("file_name", "line_no", parse_status_message("body").alias("m"))
     lines = m.select("file_name", "line_no", F.col("m.dealer_code").alias("dealer_code"))
     d = read_table(spark, data_dir, "dealers").select("dealer_code", "region")
-    return lines.join(checked_broadcast(d, MASTER_ROWS), "dealer_code").select("file_name", "line_no", "dealer_code",
+    return lines.join(checked_broadcast(d), "dealer_code").select("file_name", "line_no", "dealer_code",
                                                                              "region")
 
 
@@ -163,7 +162,7 @@ def dealer_repair_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
                        partition_by=["dealer_code", "defect_code"], outputs={"rn": "row_number"})
     sizes = durations.groupBy(F.col("dealer_code").alias("_d"), F.col("defect_code").alias("_c")) \
         .agg(F.count(F.lit(1)).alias("repaired"))
-    j = ranked.join(checked_broadcast(sizes, MASTER_ROWS),
+    j = ranked.join(checked_broadcast(sizes),
                     F.col("dealer_code").eqNullSafe(F.col("_d")) & (F.col("defect_code") == F.col("_c")))
     k50 = F.ceil(F.col("repaired") * 0.5)
     k90 = F.ceil(F.col("repaired") * 0.9)

@@ -25,7 +25,6 @@ TASK_COLUMNS = ["task_id", "vin_prefix", "chassis_tail", "dealer_code", "defect_
                 "dealer_region", "dealer_market", "emp_id", "task_end_date"]
 
 # Dealers, campaigns and similar masters are broadcast only under this proven row bound.
-MASTER_ROWS = 2_000_000
 
 
 def _tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +190,11 @@ def repair_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     r = rank_rows(t, [F.col("hours").asc(), F.col("task_id").asc()], partition_by=["dealer_region"],
                   outputs={"rn": "row_number"})
     sizes = t.groupBy("dealer_region").agg(F.count(F.lit(1)).alias("n"))
-    j = r.join(checked_broadcast(sizes, MASTER_ROWS), ["dealer_region"])
+    last = r.groupBy("dealer_region", "hours").agg(F.max("rn").alias("last"))
+    j = r.join(last.withColumnsRenamed({"dealer_region": "_r", "hours": "_h"}),
+               F.col("dealer_region").eqNullSafe(F.col("_r")) & (F.col("hours") == F.col("_h"))).drop("_r", "_h")
+    sizes = sizes.withColumnRenamed("dealer_region", "_r")
+    j = j.join(checked_broadcast(sizes), F.col("dealer_region").eqNullSafe(F.col("_r")))
     n, rn = F.col("n"), F.col("rn")
     size = F.floor(n / 4)
     rem = n % 4
@@ -200,12 +203,12 @@ def repair_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(rem + F.floor((rn - big - 1) / size) + 1)
     return j.select("task_id", "dealer_region", "hours", quartile.cast("int").alias("quartile"),
                     F.when(n > 1, (rn - 1).cast("double") / (n - 1)).otherwise(F.lit(0.0)).alias("pct_rank"),
-                    (rn.cast("double") / n).alias("cume"))
+                    (F.col("last").cast("double") / n).alias("cume"))
 
 
 REPAIR_TIME_BUCKETS_SQL = f"""
 SELECT task_id, dealer_region, hours,
-       CAST(ntile(4) OVER w AS INTEGER) AS quartile, percent_rank() OVER w AS pct_rank, cume_dist() OVER w AS cume
+       CAST(ntile(4) OVER w AS INTEGER) AS quartile, percent_rank() OVER w AS pct_rank, cume_dist() OVER (PARTITION BY dealer_region ORDER BY hours) AS cume
 FROM (SELECT task_id, dealer_region, {q.hours('ro_open_ts', 'ro_close_ts')} AS hours FROM repair_tasks)
 WHERE hours IS NOT NULL
 WINDOW w AS (PARTITION BY dealer_region ORDER BY hours, task_id)
@@ -223,7 +226,7 @@ def task_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("dealer_tasks"), F.sum("hours").alias("sum_hours"), F.avg("hours").alias("avg_hours"),
         F.min("hours").alias("min_hours"), F.max("hours").alias("max_hours"),
         F.stddev_samp("hours").alias("std_hours"))
-    return t.join(checked_broadcast(stats, MASTER_ROWS), F.col("dealer_code").eqNullSafe(F.col("_dc"))) \
+    return t.join(checked_broadcast(stats), F.col("dealer_code").eqNullSafe(F.col("_dc"))) \
         .select("task_id", "dealer_code", "hours", "dealer_tasks", "sum_hours", "avg_hours", "min_hours",
                 "max_hours", "std_hours")
 
@@ -409,7 +412,7 @@ def task_dealer_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks matched to dealers whose text code read as a number equals the task's integer code."""
     t = _tasks(spark, data_dir).select("task_id", F.col("dealer_code").alias("dealer_no"))
     d = _dealer_numbers(spark, data_dir, "dealer_code", "dealer_name", "region")
-    return t.join(checked_broadcast(d, MASTER_ROWS), "dealer_no", "inner") \
+    return t.join(checked_broadcast(d), "dealer_no", "inner") \
         .select("task_id", "dealer_code", "dealer_name", "region")
 
 
@@ -452,7 +455,7 @@ def dealer_monthly_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = t.groupBy("dealer_no", "month").agg(F.count(F.lit(1)).alias("tasks"),
                                               F.count("days").alias("closed"), F.avg("days").alias("avg_days"))
     d = _dealer_numbers(spark, data_dir, "dealer_code", "region")
-    j = agg.join(checked_broadcast(d, MASTER_ROWS), "dealer_no")
+    j = agg.join(checked_broadcast(d), "dealer_no")
     w = Window.partitionBy("region", "month").orderBy(F.col("tasks").desc())
     return j.select("region", "dealer_code", "month", "tasks", "closed", "avg_days",
                     F.rank().over(w).alias("rank_in_region"))
@@ -473,7 +476,7 @@ def product_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     c = read_table(spark, data_dir, "campaigns").select("product_type", "defect_code")
     t = _tasks(spark, data_dir).select("defect_code", F.trunc(F.to_date("ro_open_ts"), "month").alias("month"))
     per_code = t.groupBy("defect_code", "month").agg(F.count(F.lit(1)).alias("tasks"))
-    per_type = per_code.join(checked_broadcast(c, MASTER_ROWS), "defect_code") \
+    per_type = per_code.join(checked_broadcast(c), "defect_code") \
         .groupBy("product_type", "month").agg(F.sum("tasks").alias("tasks"))
     lo, hi = t.agg(F.min("month"), F.max("month")).first()
     if lo is None:
@@ -577,7 +580,7 @@ def cached_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
         dealers_per_region = active.groupBy("region").agg(F.count(F.lit(1)).alias("active_dealers"))
         t = _tasks(spark, data_dir).select(F.col("dealer_code").alias("dealer_no"))
         per_dealer = t.groupBy("dealer_no").agg(F.count(F.lit(1)).alias("n"))
-        tasks_per_region = per_dealer.join(checked_broadcast(active, MASTER_ROWS), "dealer_no") \
+        tasks_per_region = per_dealer.join(checked_broadcast(active), "dealer_no") \
             .groupBy("region").agg(F.sum("n").alias("tasks"))
         out = dealers_per_region.join(tasks_per_region, "region", "left") \
             .select("region", "active_dealers", F.coalesce(F.col("tasks"), F.lit(0)).cast("bigint").alias("tasks"))

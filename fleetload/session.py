@@ -52,6 +52,8 @@ def work_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="fleetload-ckpt-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s (suitable for local mode only)", configured)

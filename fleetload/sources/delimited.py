@@ -34,6 +34,10 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], schema: str
     return df
 
 
+#: Write timestamps with all their microseconds.
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def infer_delimited_types(spark: SparkSession, paths: str | Sequence[str], sep: str = ",", header: bool = True,
                           timestamp_format: str | None = None) -> DataFrame:
     """One row per column in file order: the narrowest of int, bigint, double, timestamp, string parsing every
@@ -50,7 +54,11 @@ def infer_delimited_types(spark: SparkSession, paths: str | Sequence[str], sep:
                 return n
         return "string"
 
-    rows = [(f.name, name(f.dataType)) for f in schema.fields]
+    texts = [f.name for f in schema.fields if name(f.dataType) == "string"]
+    if texts:  # a column without any value fits the narrowest type
+        rows = spark.read.schema(schema).options(header=str(header).lower(), sep=sep, quote='"', escape='"').csv(paths)
+        filled = rows.agg(*[F.count(F.nullif(F.col(f"`{c}`"), F.lit(""))).alias(c) for c in texts]).first().asDict()
+    rows = [(f.name, "int" if f.name in texts and not filled[f.name] else name(f.dataType)) for f in schema.fields]
     return spark.createDataFrame(rows, "column_name string, inferred_type string")
 
 
@@ -63,24 +71,21 @@ def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists", sep:
     w = df.write.mode("errorifexists" if mode == "error" else mode).options(
         header=str(header).lower(), sep=sep, quote='"', escape='"', quoteAll=str(quote_all).lower(),
         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-    if timestamp_format:
-        w = w.options(timestampFormat=timestamp_format, timestampNTZFormat=timestamp_format)
-    w.csv(path)
+    times = {x: timestamp_format for x in _TIMES} if timestamp_format else _TIMES
+    w.options(**times).csv(path)
 
 
-def export_single_csv(df: DataFrame, folder: str, file_name: str, max_rows: int = 1_000_000) -> str:
-    """Write a report-sized ``df`` as exactly one CSV file ``folder/file_name`` with a header; returns its path.
+def export_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
+    """Write ``df`` as exactly one CSV file ``folder/file_name`` with a header; returns its path.
 
-    The size is checked first (a report, not a table). Spark writes into a staging folder created for this run,
+    Only the writing itself runs in one task; what leads to the report stays parallel. Spark writes into a staging folder created for this run,
     the one ``part-`` file is moved into place, and the staging folder (markers included) is removed.
     """
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"report has more than {max_rows} rows; write it as a folder instead")
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     staging = f"{folder}/_staging-{uuid.uuid4().hex}"
-    df.coalesce(1).write.options(header="true", quote='"', escape='"').csv(staging)
+    df.repartition(1).write.options(**_TIMES, header="true", quote='"', escape='"').csv(staging)
     sp = jvm.org.apache.hadoop.fs.Path(staging)
     fs = sp.getFileSystem(conf)
     parts = [s.getPath() for s in fs.listStatus(sp) if s.getPath().getName().startswith("part-")]

@@ -16,15 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetload.functions.events import normalised_status
+from fleetload.functions.events import normalised_status, parse_status_line
 from fleetload.session import path_exists
 
-# Declared schema of a status file line, as read by the JSON source (event_ts keeps milliseconds).
-STATUS_STREAM_SCHEMA = ("event_id bigint, vin string, defect_code string, dealer_code string, status string, "
-                        "note string, event_ts timestamp_ntz, odometer_km bigint, corrupt_record string")
 DECLARED_FIELDS = ["event_id", "vin", "defect_code", "dealer_code", "status", "note", "event_ts", "odometer_km"]
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt_record",
-                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS]"}
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -34,17 +29,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
 
 
-def read_status_files(spark: SparkSession, pattern: str, schema: str | T.StructType = STATUS_STREAM_SCHEMA,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of status lines from files matching ``pattern`` (a folder glob), with a declared schema.
+def read_status_files(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of status lines from files matching ``pattern`` (a folder glob): one row for every line, blank ones too.
 
     A line that is not a JSON object has every field NULL; a field of the wrong JSON type is NULL; in both cases
     ``corrupt_record`` holds the line. Unknown fields are ignored.
     """
-    r = spark.readStream.schema(schema).options(**JSON_OPTIONS)
+    r = spark.readStream
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.json(pattern)
+    return r.text(pattern).withColumns(parse_status_line("value")).drop("value")
 
 
 def with_lineage(df: DataFrame, root: str) -> DataFrame:
@@ -104,6 +98,8 @@ def stored_schema(spark: SparkSession, pattern: str, schema_path: str) -> T.Stru
     if path_exists(spark, schema_path):
         return T.StructType.fromJson(json.loads(spark.read.text(schema_path).first()[0]))
     schema = spark.read.options(mode="PERMISSIVE", columnNameOfCorruptRecord="corrupt_record").json(pattern).schema
+    if "corrupt_record" not in schema.names:  # later files can have malformed lines
+        schema = schema.add("corrupt_record", "string")
     spark.createDataFrame([(schema.json(),)], "s string").coalesce(1).write.text(schema_path)
     return schema
 
