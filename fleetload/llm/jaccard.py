@@ -156,18 +156,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         nodes.join(regions, nodes.node == regions.id).groupBy("node")
         .agg(F.min("doc_id").alias("doc_id"), F.first("component").alias("region"))
     )
+    members = staged(members, "region-members")
+    members = members.join(members.groupBy("region").agg(F.count(F.lit(1)).alias("n")), "region")
 
     def read_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets, key in set_keys(batches, words):
             # a repeated doc_id can bring a text of another set
             for i in np.flatnonzero(key == batch["node"].to_numpy()):
                 yield pa.RecordBatch.from_arrays(
-                    [batch["region"].slice(i, 1), batch["node"].slice(i, 1), pa.array([sets[i].view(np.int64)])],
-                    ["region", "node", "shingles"])
+                    [*[batch[x].slice(i, 1) for x in ("region", "n", "node")], pa.array([sets[i].view(np.int64)])],
+                    ["region", "n", "node", "shingles"])
 
-    sets = texts.join(members, "doc_id").select("region", "node", "text").mapInArrow(
-        read_sets, "region long, node long, shingles array<long>")
-    sets = staged(sets.dropDuplicates(["node"]), "region-sets")
+    sets = texts.join(members, "doc_id").select("region", "n", "node", "text").mapInArrow(
+        read_sets, "region long, n long, node long, shingles array<long>")
+    sets = staged(sets, "region-sets")  # a repeated row brings its set again, which links to itself only
     links = _links(sets, percent)
     groups = connected_components(links)
 
@@ -183,18 +185,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links between the sets of each region: those of a group hang on one of them."""
-    sizes = sets.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
-    sizes = staged(sizes, "region-sizes")
-    small = sizes.where(F.col("n") <= REGION_LIMIT).select("region")
-    meeting = sets.join(small, "region").select(F.col("region").alias("meeting"), "node", "shingles")
+    meeting = sets.where(F.col("n") <= REGION_LIMIT).select(F.col("region").alias("meeting"), "node", "shingles")
 
     # larger regions: rings around the pivot, whose set gives the region its name
-    large = sizes.where(F.col("n") > REGION_LIMIT).select("region")
-    pivots = sets.where("node = region").select("region", F.col("shingles").alias("pivot")).join(large, "region")
+    sets = sets.where(F.col("n") > REGION_LIMIT)
+    pivots = sets.where("node = region").groupBy("region").agg(F.first("shingles").alias("pivot"))
     common = F.size(F.array_intersect("shingles", "pivot"))
     distance = 1 - common / (F.size("shingles") + F.size("pivot") - common)
     width = (100 - percent) / 100 + 1e-9
-    placed = sets.join(pivots, "region").select("region", "node", F.floor(distance / width).alias("ring"))
+    placed = sets.join(pivots, "region").select("region", "node", F.floor(distance / width).alias("ring")).distinct()
     placed = staged(placed, "rings")
     rings = placed.groupBy("region", "ring").agg(F.ceil(F.count(F.lit(1)) / REGION_LIMIT).alias("slices"))
     order = Window.partitionBy("region").orderBy("ring")
