@@ -4,8 +4,9 @@ The Jaccard distance of two sets is a metric, so a document's distance to a pivo
 But documents without common word runs all lie at distance 1 from each other, and no pivot among them tells anything.
 The join therefore works from the outside in:
 
-1. Each set is cut into so many parts, by hash, that two linked sets must agree in at least one whole part.
-   Documents that share a part form a region around one of them, its pivot; overlapping regions are one region.
+1. Each set is cut into so many parts, by hash, that two linked sets must agree in a third of them. Each set can
+   then do without its most common parts, such as those from a notice that many documents carry, and linked sets
+   still have one in common. Documents that share a part are one region; one of them is its pivot.
 2. A region beyond a size limit is cut into rings by the distance to its pivot. By the triangle inequality, linked
    documents lie in the same or in neighbouring rings. Rings are dealt into slices, and slices meet in pairs.
 3. Sets that meet are compared exactly. Connected components of the links give the groups.
@@ -46,30 +47,32 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def set_parts(one: np.ndarray, percent: int, bounds: np.ndarray) -> np.ndarray:
-    """Hashes of a set's parts; two sets with enough overlap have at least one in common.
+def set_parts(one: np.ndarray, percent: int, bounds: np.ndarray) -> list[tuple[np.ndarray, int, int]]:
+    """Cut a set into parts: for each size class, hashes of the parts, the class, and how many parts can go.
 
-    If the smaller of two linked sets has at most s elements, at most s * (100 - percent) / percent elements lie
-    in only one of them. With more parts than that, some part is the same in both. The class of the smaller set
-    decides how many parts there are, so each set is cut for its own class and, as the larger one, for the class
-    below. A few parts more than needed make up for empty ones, which say nothing and are left out; a set with
-    more empty parts than that keeps them.
+    If the smaller of two linked sets has at most s elements, at most d = s * (100 - percent) / percent elements
+    lie in only one of them. Of n parts, n - d are then the same in both. In any order of all parts that holds for
+    all sets, the first d + 1 parts of either set have one in common, so the other n - d - 1 can go.
+
+    The class of the smaller set decides how many parts there are, so each set is cut for its own class and, as the
+    larger one, for the class below. Empty parts come last in the order; they are left out where they can go, and
+    have negative hashes where they cannot.
     """
     found = []
     own = int(np.searchsorted(bounds, len(one), side="right")) - 1
     mixed = mix(one)
     for c in (own, own - 1) if own else (own,):
         differ = (int(bounds[c + 1]) - 1) * (100 - percent) // percent
-        spare = 1 + differ // 40
-        parts = differ + 1 + spare
+        parts = differ + 2 + differ // 2
         part = ((one >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)  # rising, as the set is sorted
         first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         label = np.uint64(c << 32)
-        found.append(mix(np.add.reduceat(mixed, first) + mix(part[first] + label)))
-        if parts - len(first) > spare:
+        hashes = mix(np.add.reduceat(mixed, first) + mix(part[first] + label)) >> np.uint64(1)
+        if len(first) <= differ:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
-            found.append(mix(mix(empty + label)))
-    return np.concatenate(found)
+            hashes = np.concatenate([hashes, mix(mix(empty + label)) | np.uint64(1 << 63)])
+        found.append((hashes.view(np.int64), c, len(hashes) - differ - 1))
+    return found
 
 
 def region_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -129,27 +132,28 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             _, fresh = np.unique(key, return_index=True)
             fresh = [i for i in fresh[~np.isin(key[fresh], seen)] if len(sets[i])]
             seen = np.concatenate([seen, key[fresh]])
-            found = [set_parts(sets[i], percent, bounds) for i in fresh]
+            found = [(key[i], *x) for i in fresh for x in set_parts(sets[i], percent, bounds)]
             if found:
-                node = np.repeat(key[fresh], list(map(len, found)))
+                node, hashes, cut, spare = zip(*found, strict=True)
+                sizes = list(map(len, hashes))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(node)], ["part", "node"])
-
-    def around_pivots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, pivot = None, 0
-        for batch in batches:
-            part, node = (batch[x].to_numpy() for x in ("part", "node"))
-            if not len(part):
-                continue
-            first = np.r_[part[0] != last, part[1:] != part[:-1]]
-            at = np.maximum.accumulate(np.where(first, np.arange(len(part)), -1))
-            center = np.where(at < 0, pivot, node[at])
-            last, pivot = part[-1], center[-1]
-            pairs = np.unique(np.stack([center, node])[:, center != node], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-    shared = texts.mapInArrow(parts, "part long, node long").repartition("part").sortWithinPartitions("part", "node")
-    regions = staged(connected_components(shared.mapInArrow(around_pivots, "a long, b long")), "regions")
+                    [pa.array(np.concatenate(hashes)),
+                     *[pa.array(np.repeat(np.array(x, dtype=np.int64), sizes)) for x in (node, cut, spare)]],
+                    ["part", "node", "cut", "spare"])
+
+    # parts that several sets have; the same sets often share many, and one name for these is enough
+    same = Window.partitionBy("part")
+    shared = (
+        texts.mapInArrow(parts, "part long, node long, cut long, spare long")
+        .withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same),
+                      "n": F.count(F.lit(1)).over(same)})
+        .where("low < high")
+        .select("node", "cut", "spare", "part", F.xxhash64("low", "high", "n").alias("sharers"),
+                F.when(F.col("part") < 0, F.lit(2**62)).otherwise(F.col("n")).alias("n"))
+    )
+    common_first = Window.partitionBy("node", "cut").orderBy(F.desc("n"), F.desc("part"))
+    kept = shared.withColumn("place", F.dense_rank().over(common_first)).where("place > spare")
+    regions = staged(connected_components(kept.select(F.col("sharers").alias("a"), F.col("node").alias("b"))), "regions")
 
     # one document stands for each set of a region
     members = (
@@ -157,7 +161,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .agg(F.min("doc_id").alias("doc_id"), F.first("component").alias("region"))
     )
     members = staged(members, "region-members")
-    members = members.join(members.groupBy("region").agg(F.count(F.lit(1)).alias("n")), "region")
+    sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot"))
+    members = members.join(sizes.where("n > 1"), "region").select("doc_id", "node", "n", F.col("pivot").alias("region"))
 
     def read_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets, key in set_keys(batches, words):
