@@ -243,23 +243,12 @@ WINDOW w AS (PARTITION BY dealer_code)
 def previous_next_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous and next task of the same vehicle by opening time, and days since the previous one.
 
-    Tasks are numbered per vehicle with the distributed ``rank_rows`` and joined to their neighbours on
-    (vehicle, number +- 1). The join key is unique, so even a vehicle with a huge task history is spread over
-    many tasks instead of one window partition.
+    A vehicle has few repair orders in its life, so one window per vehicle is enough.
     """
-    t = _tasks(spark, data_dir).select("task_id", "vin_prefix", "chassis_tail", "ro_open_ts")
-    veh = ["vin_prefix", "chassis_tail"]
-    r = rank_rows(t, [F.col("ro_open_ts").asc(), F.col("task_id").asc()], partition_by=veh,
-                  outputs={"rn": "row_number"})
-    prev = r.select(*veh, (F.col("rn") + 1).alias("rn"), F.col("task_id").alias("prev_task_id"),
-                    F.col("ro_open_ts").alias("prev_ts"))
-    nxt = r.select(*veh, (F.col("rn") - 1).alias("rn"), F.col("task_id").alias("next_task_id"))
-    keys = [r[c].eqNullSafe(prev[c]) for c in veh] + [r["rn"] == prev["rn"]]
-    j = r.join(prev, keys[0] & keys[1] & keys[2], "left").select(r["*"], "prev_task_id", "prev_ts")
-    keys = [j[c].eqNullSafe(nxt[c]) for c in veh] + [j["rn"] == nxt["rn"]]
-    j = j.join(nxt, keys[0] & keys[1] & keys[2], "left")
-    return j.select("task_id", "prev_task_id", "next_task_id",
-                    days_between(F.col("prev_ts"), j["ro_open_ts"]).alias("gap_days"))
+    order = Window.partitionBy("vin_prefix", "chassis_tail").orderBy("ro_open_ts", "task_id")
+    return _tasks(spark, data_dir).select(
+        "task_id", F.lag("task_id").over(order).alias("prev_task_id"), F.lead("task_id").over(order).alias("next_task_id"),
+        days_between(F.lag("ro_open_ts").over(order), F.col("ro_open_ts")).alias("gap_days"))
 
 
 PREVIOUS_NEXT_TASK_SQL = f"""
