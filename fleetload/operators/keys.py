@@ -10,7 +10,9 @@
    these per-partition summaries reach the driver, which turns them into carries;
 4. a second pass assigns row numbers, ranks and dense ranks partition by partition with the carries.
 
-Both passes run as Arrow-batched ``mapInPandas`` over the checkpointed partitions, with no further shuffle.
+Both passes run as Arrow-batched ``mapInPandas`` over the checkpointed partitions, with no further shuffle. Where
+only row numbers are wanted, a row's place in its partition and the sizes of earlier partitions are enough, and no
+row passes through Python.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,6 +161,26 @@ def _assigner(carries, outputs: dict, base: int, keep: list):
     return assign
 
 
+def _number_rows(df: DataFrame, order: Sequence[Column], groups: Sequence[str], outputs: Sequence[str], offset: int,
+                 partitions: int) -> DataFrame:
+    """Row numbers per group: the row's place among its group's rows in the partition, plus those in earlier ones."""
+    placed = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order) \
+        .withColumn("_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    placed = placed.withColumn("_part", F.shiftright("_at", 33))
+    names = {c: f"_group_{i}" for i, c in enumerate(groups)}
+    spans = placed.groupBy(F.col("_part").alias("_span"), *[F.col(c).alias(n) for c, n in names.items()]) \
+        .agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # a group has one row here for each partition that it reaches into
+    earlier = Window.partitionBy(*names.values()).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    same = F.col("_part") == F.col("_span")
+    for c, n in names.items():
+        same = same & F.col(c).eqNullSafe(F.col(n))
+    number = F.col("_at") - F.col("_first") + F.col("_before") + F.lit(offset + 1)
+    joined = placed.join(spans if groups else F.broadcast(spans), same)
+    return joined.select(*[placed[c] for c in df.columns], *[number.alias(name) for name in outputs])
+
+
 def rank_rows(df: DataFrame, order: Sequence[Column], *, partition_by: Sequence[str] = (),
               tie_by: Sequence[Column] | None = None, outputs: dict | None = None, offset: int = 0,
               num_partitions: int | None = None) -> DataFrame:
@@ -173,18 +195,15 @@ def rank_rows(df: DataFrame, order: Sequence[Column], *, partition_by: Sequence[
     spark = df.sparkSession
     outputs = outputs or {"pos": "row_number"}
     work_dir(spark)
-    ship_package(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_exprs = [F.col(c) for c in partition_by]
     sort_exprs = [c.asc() for c in group_exprs] + list(order)
-    ties = list(tie_by) if tie_by is not None else None
-    base_cols = list(df.columns)
     if all(kind == "row_number" for kind in outputs.values()):
-        # row numbers never look at ties: the tie key is just the group key
-        staged = df.withColumn("_gk", _key_json(group_exprs)).withColumn("_tk", F.col("_gk"))
-    else:
-        tie_cols = ties if ties is not None else [F.col(c) for c in base_cols]
-        staged = df.withColumns({"_gk": _key_json(group_exprs), "_tk": _key_json(group_exprs + tie_cols)})
+        return _number_rows(df, sort_exprs, partition_by, list(outputs), offset, n)
+    ship_package(spark)
+    base_cols = list(df.columns)
+    tie_cols = list(tie_by) if tie_by is not None else [F.col(c) for c in base_cols]
+    staged = df.withColumns({"_gk": _key_json(group_exprs), "_tk": _key_json(group_exprs + tie_cols)})
     ranged = staged.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs).checkpoint(eager=True)
     ranged = ranged.withColumn("_pid", F.spark_partition_id())
     summaries = [r.asDict() for r in ranged.select("_pid", "_gk", "_tk")

@@ -253,20 +253,23 @@ WHERE camp_status_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30' AND start
 
 
 def vehicle_set_operations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sizes of unions, intersections and differences of the vehicle sets of tasks, defects and readings."""
+    """Sizes of unions, intersections and differences of the vehicle sets of tasks, defects and readings.
+
+    Each table is read once: one row per vehicle tells how often it occurs in each of them.
+    """
     pair = ["vin_prefix", "chassis_tail"]
-    t_rows = read_table(spark, data_dir, "repair_tasks").select(*pair)
-    d_rows = _defects(spark, data_dir).select(*pair)
-    r_rows = read_table(spark, data_dir, "inspection_readings").select(*pair)
-    t, d, r = t_rows.distinct(), d_rows.distinct(), r_rows.distinct()
-    exprs = [("T union D", t.union(d).distinct()), ("T intersect D", t.intersect(d)),
-             ("T except D", t.subtract(d)), ("D except T", d.subtract(t)),
-             ("T intersect D intersect R", t.intersect(d).intersect(r)), ("union all rows", t_rows.unionAll(d_rows))]
-    out = None
-    for name, df in exprs:
-        part = df.agg(F.count(F.lit(1)).alias("vehicles")).select(F.lit(name).alias("expression"), "vehicles")
-        out = part if out is None else out.unionByName(part)
-    return out
+    tables = {"t": "repair_tasks", "d": "vehicle_defects", "r": "inspection_readings"}
+    rows = None
+    for name, table in tables.items():
+        own = read_table(spark, data_dir, table).select(*pair, *[F.lit(int(x == name)).alias(x) for x in tables])
+        rows = own if rows is None else rows.unionByName(own)
+    vehicles = rows.groupBy(*pair).agg(*[F.sum(x).alias(x) for x in tables])
+    t, d, r = (F.col(x) > 0 for x in tables)
+    sizes = {"T union D": F.count_if(t | d), "T intersect D": F.count_if(t & d), "T except D": F.count_if(t & ~d),
+             "D except T": F.count_if(d & ~t), "T intersect D intersect R": F.count_if(t & d & r),
+             "union all rows": F.coalesce(F.sum(F.col("t") + F.col("d")), F.lit(0))}
+    found = F.array(*[F.struct(F.lit(k).alias("expression"), v.alias("vehicles")) for k, v in sizes.items()])
+    return vehicles.agg(found.alias("sizes")).select(F.inline("sizes"))
 
 
 VEHICLE_SET_OPERATIONS_SQL = """

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetload.functions import clean_text, is_blank, is_not_blank, parse_iso_date, strip_ws
@@ -380,14 +380,16 @@ def defect_feed_upsert_changed(spark: SparkSession, data_dir: str, as_of: dt.dat
     return _commit_and_read(spark, nxt, "vehicle-defects")
 
 
-def defect_feed_patch_with_count(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
-                                 ) -> tuple[DataFrame, int]:
-    """Patched snapshot (no inserts) and the number of patched rows."""
+def defect_feed_patch_with_count(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                                 table: str | None = None) -> tuple[DataFrame, int]:
+    """Patched snapshot (no inserts), written to ``table``, and the number of patched rows, also in its change log."""
+    patched = Observation()
     nxt = merge_feed(_defects(spark, data_dir), prepare_feed(_feed(spark, data_dir)), as_of, "FEED-PATCH",
                      insert=False, action="_action")
-    out = _commit_and_read(spark, nxt, "vehicle-defects")
-    patched = out.filter(F.col("_action") != "untouched").count()
-    return out.drop("_action"), patched
+    nxt = nxt.observe(patched, F.count_if(F.col("_action") != "untouched").alias("rows")).drop("_action")
+    table = table or new_work_path(spark, "vehicle-defects")
+    rows = snapshots.commit_counted(nxt, patched, table, "patch from feed", as_of)
+    return snapshots.read_latest(spark, table), rows
 
 
 def defect_feed_patch(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetload.functions import days_between, epoch_seconds, hours_between
@@ -18,14 +18,13 @@ from fleetload.operators.joins import checked_broadcast
 from fleetload.operators.keys import rank_rows
 from fleetload.operators.loads import delete_where, exists_flag
 from fleetload.plans import sqlparts as q
-from fleetload.session import read_table, work_dir
+from fleetload.session import new_work_path, read_table, work_dir
+from fleetload.sources import snapshots
 
 TASK_COLUMNS = ["task_id", "vin_prefix", "chassis_tail", "dealer_code", "defect_code", "repair_order_no",
                 "task_source", "ro_open_ts", "ro_close_ts", "task_create_ts", "recall_start_ts", "status_master_id",
                 "dealer_region", "dealer_market", "emp_id", "task_end_date"]
 
-# Dealers, campaigns and similar masters are broadcast only under this proven row bound.
-
 
 def _tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "repair_tasks")
@@ -189,7 +188,7 @@ def repair_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(F.col("hours").isNotNull())
     r = rank_rows(t, [F.col("hours").asc(), F.col("task_id").asc()], partition_by=["dealer_region"],
                   outputs={"rn": "row_number"})
-    sizes = t.groupBy("dealer_region").agg(F.count(F.lit(1)).alias("n"))
+    sizes = r.groupBy("dealer_region").agg(F.max("rn").alias("n"))
     last = r.groupBy("dealer_region", "hours").agg(F.max("rn").alias("last"))
     j = r.join(last.withColumnsRenamed({"dealer_region": "_r", "hours": "_h"}),
                F.col("dealer_region").eqNullSafe(F.col("_r")) & (F.col("hours") == F.col("_h"))).drop("_r", "_h")
@@ -377,12 +376,18 @@ WHERE (task_source IN ('DMS', 'WEB') OR status_master_id BETWEEN 7 AND 9)
 """
 
 
-def delete_invalid_tasks_with_count(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """Kept tasks and the number deleted (close time before open time; an undecidable test keeps the row)."""
-    t = _tasks(spark, data_dir)
+def delete_invalid_tasks_with_count(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 7, 1),
+                                    table: str | None = None) -> tuple[DataFrame, int]:
+    """Kept tasks, written to ``table``, and the number deleted, also in its change log.
+
+    Tasks closed before they were opened go; an undecidable test keeps the row.
+    """
+    deleted = Observation()
     bad = F.col("ro_close_ts") < F.col("ro_open_ts")
-    deleted = int(t.agg(F.count_if(F.coalesce(bad, F.lit(False)))).first()[0])
-    return delete_where(t, bad), deleted
+    t = _tasks(spark, data_dir).observe(deleted, F.count_if(bad).alias("rows"))
+    table = table or new_work_path(spark, "repair-tasks")
+    rows = snapshots.commit_counted(delete_where(t, bad), deleted, table, "delete invalid tasks", as_of)
+    return snapshots.read_latest(spark, table), rows
 
 
 def delete_invalid_tasks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetload.plans import feed as P
+from fleetload.session import new_work_path
+from fleetload.sources import snapshots
 from tests.oracle import assert_same, rows_of_spark
 
 CASES = [
@@ -48,6 +50,20 @@ def test_upsert_rerun_changes_nothing(spark, sf_dir):
 
 
 def test_patch_reports_count_and_keeps_row_count(spark, sf_dir):
-    out, patched = P.defect_feed_patch_with_count(spark, sf_dir)
+    table = new_work_path(spark, "patch-test")
+    out, patched = P.defect_feed_patch_with_count(spark, sf_dir, table=table)
+    assert [r.rows for r in snapshots.change_log(spark, table).collect()] == [patched]
     assert out.count() == spark.read.parquet(f"{sf_dir}/vehicle_defects.parquet").count()
     assert patched == out.filter(F.col("last_updt_process") == "FEED-PATCH").count() > 0
+
+
+def test_commit_after_a_failed_one(spark):
+    table = new_work_path(spark, "snapshot-test")
+    snapshots.commit_version(spark.range(3), table)
+    try:
+        snapshots.commit_version(spark.range(5).select(F.raise_error(F.lit("stop")).alias("id")), table)
+        raise AssertionError("expected a failure")
+    except Exception as failure:
+        assert "stop" in str(failure)
+    snapshots.commit_version(spark.range(4), table)
+    assert snapshots.read_latest(spark, table).count() == 4

@@ -142,6 +142,11 @@ def test_rank_rows_matches_windows_for_any_partitioning(spark, rows, parts):
     ref = df.select("id", F.row_number().over(w).alias("rn"), F.rank().over(wt).alias("rk"),
                     F.dense_rank().over(wt).alias("dr"))
     assert sorted(map(tuple, out.select("id", "rn", "rk", "dr").collect())) == sorted(map(tuple, ref.collect()))
+    only = rank_rows(df, [F.col("v").asc(), F.col("id").asc()], partition_by=["g"], outputs={"rn": "row_number"},
+                     num_partitions=parts + 1)
+    assert sorted(map(tuple, only.select("id", "rn").collect())) == sorted(map(tuple, ref.select("id", "rn").collect()))
+    whole = rank_rows(df, [F.col("id").asc()], offset=7, num_partitions=parts + 1)
+    assert sorted(map(tuple, whole.select("id", "pos").collect())) == [(i, i + 8) for i in range(len(rows))]
 
 
 def test_scd2_keeps_one_current_version(spark):

@@ -3,6 +3,8 @@
 import pytest
 
 from fleetload.plans import tasks as P
+from fleetload.session import new_work_path
+from fleetload.sources import snapshots
 from tests.oracle import assert_same
 
 CASES = [
@@ -48,6 +50,8 @@ def test_sql_form_matches_dataframe_form(spark, sf_dir):
 
 
 def test_delete_reports_count(spark, sf_dir):
-    kept, deleted = P.delete_invalid_tasks_with_count(spark, sf_dir)
+    table = new_work_path(spark, "tasks-test")
+    kept, deleted = P.delete_invalid_tasks_with_count(spark, sf_dir, table=table)
+    assert [r.rows for r in snapshots.change_log(spark, table).collect()] == [deleted]
     total = spark.read.parquet(f"{sf_dir}/repair_tasks.parquet").count()
     assert kept.count() + deleted == total and deleted > 0
