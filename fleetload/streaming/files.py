@@ -118,30 +118,51 @@ def count_status_stream(spark: SparkSession, pattern: str, checkpoint: str) -> D
     return spark.table(name)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that this run has written its final name."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(hadoop.Path(source), hadoop.Path(target)):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def record_batches(spark: SparkSession, root: str, pattern: str, table_path: str, checkpoint: str, audit_path: str,
                    files_per_batch: int = 1,
                    write_audit: Callable[[SparkSession, str, list], None] | None = None) -> None:
-    """Ingest in micro-batches of at most ``files_per_batch`` files, appending one audit row per batch and file
-    (batch id, file, input rows) together with the batch's data."""
+    """Ingest in micro-batches of at most ``files_per_batch`` files, with one audit row per batch and file
+    (batch id, file, input rows).
+
+    Each batch becomes the folder ``batch_id=<n>`` of the table in one rename, so a batch that the stream repeats
+    after a crash is found there and neither it nor its audit rows are written twice. A new checkpoint starts with
+    batch 0 again and needs a new table.
+    """
     from fleetload.sources import audit
 
     root_df = with_lineage(read_status_files(spark, pattern, max_files_per_trigger=files_per_batch), root)
+    log_rows = write_audit or (lambda s, p, rows: audit.append_rows(s, p, rows, audit.BATCH_AUDIT_SCHEMA))
+
+    def per_file(rows: DataFrame, batch_id: int) -> list[tuple]:
+        return [(batch_id, r["source_file"], int(r["count"])) for r in rows.groupBy("source_file").count().collect()]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        own, batch_id = batch.sparkSession, int(batch_id)
+        folder = f"{table_path}/batch_id={batch_id}"
+        if path_exists(own, folder):
+            logged = path_exists(own, audit_path) and not audit.read_audit(
+                own, audit_path, audit.BATCH_AUDIT_SCHEMA).where(F.col("batch_id") == batch_id).isEmpty()
+            if not logged:
+                log_rows(own, audit_path, per_file(own.read.parquet(folder), batch_id))
+            return
         obs = Observation(f"batch-{uuid.uuid4().hex[:8]}")
         watched = batch.observe(obs, F.count(F.lit(1)).alias("n"), F.min("source_file").alias("lo"),
                                 F.max("source_file").alias("hi"))
-        watched.write.mode("append").parquet(table_path)
+        written = f"{table_path}/_writing-{uuid.uuid4().hex}"
+        watched.write.parquet(written)
         m = obs.get
-        if m["n"] == 0:
-            return
-        if m["lo"] == m["hi"]:
-            rows = [(int(batch_id), m["lo"], int(m["n"]))]
-        else:
-            rows = [(int(batch_id), r["source_file"], int(r["count"]))
-                    for r in batch.groupBy("source_file").count().collect()]
-        (write_audit or (lambda s, p, rs: audit.append_rows(s, p, rs, audit.BATCH_AUDIT_SCHEMA)))(
-            batch.sparkSession, audit_path, rows)
+        _rename(own, written, folder)
+        if m["n"]:
+            one_file = [(batch_id, m["lo"], int(m["n"]))]
+            log_rows(own, audit_path, one_file if m["lo"] == m["hi"] else per_file(own.read.parquet(folder), batch_id))
 
     q = root_df.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
