@@ -1,20 +1,21 @@
 """An interpolated word n-gram model, learned from a text collection and used to score it.
 
-Every training token counts. Words keep exact counts, however rare. Word pairs and triples are kept where they make
-up a fixed share of all tokens; their number is then bounded at any corpus size, and so are the tables that tasks
-receive. Their maximum-likelihood estimates are mixed with the smoothed word frequency by weights that depend on how
-often the context was seen. Expectation maximisation finds the weights on counts from which each document in turn is
-held out, so that a pair that only one document uses earns no trust.
+Every training token counts: words, word pairs and triples all keep exact counts, however rare. Their
+maximum-likelihood estimates are mixed with the smoothed word frequency by weights that depend on how often the
+context was seen. Expectation maximisation finds the weights on counts from which each document in turn is held out,
+so that a pair that only one document uses earns no trust.
+
+The counts grow with the collection, so no task holds them all. Documents are dealt into chunks, and each chunk asks
+for the counts of its own distinct words, pairs and triples. The questions are dealt by key, in packed blocks, and a
+frequent key is asked for once by each chunk, not once for each occurrence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,110 +25,63 @@ from fleetload.session import ship_package
 
 #: Stands for the end of a text; as a context, for its beginning.
 END = np.uint64(0x5E4D0F7E47000001)
-#: Words with at least this share of all tokens are sent to all tasks: 2**20 at most.
-WORD_SHARE = 2.0**-20
-#: Pairs and triples of words with at least this share are kept: 2**16 of either at most.
-GRAM_SHARE = 2.0**-16
-_M = 1 << 20
-_FLUSH = 1 << 20
-#: Texts whose tokens are held at a time.
-_ROWS = 500
+#: Bytes of text in a chunk, and for each block of keys that is counted in one go.
+CHUNK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 22
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEPS = 4  # histogram steps for each doubling of an estimate
 
 
-@dataclass
-class Counts:
-    """What tasks need to know of the corpus; all arrays have a bounded size."""
-
-    tokens: int  # all training tokens
-    vocabulary: int  # distinct training tokens
-    words: np.ndarray  # sorted hashes of frequent words
-    word_counts: np.ndarray
-    gram_words: np.ndarray  # sorted hashes of words that can be in a kept pair
-    gram_word_counts: np.ndarray
-    grams: np.ndarray  # sorted keys of kept pairs and triples
-    gram_counts: np.ndarray
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """Smoothed probability of words seen so often."""
-        return (counts + 1.0) / (self.tokens + self.vocabulary + 1.0)
-
-
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The values of the wanted keys, 0 for those that are not there."""
-    if not len(keys):
-        return np.zeros(len(wanted), dtype=np.int64)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], 0)
-
-
 def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All words of a text column with an end after each text, and where each row starts."""
     words, at = column_words(column)
     return np.insert(words, at[1:], END), at + np.arange(len(at))
 
 
-def _few(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into smaller ones, so that memory follows the length of a few texts only."""
-    for batch in batches:
-        for low in range(0, batch.num_rows, _ROWS):
-            yield batch.slice(low, _ROWS)
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values, all first bytes first: the high bytes of small values then compress to nothing."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _grams(tokens: np.ndarray, gram_words: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each token the previous word's number, and the keys of the context pair, the pair and the triple, or 0."""
-    own = _lookup(gram_words, np.arange(1, len(gram_words) + 1), tokens)
-    end = int(_lookup(gram_words, np.arange(1, len(gram_words) + 1), np.array([END]))[0])
-    one = np.r_[end, own[:-1]]
-    two = np.r_[0, one[:-1]]
-    two[np.r_[True, tokens[:-1] == END]] = 0  # no context beyond a text's beginning
-    context = np.where((two > 0) & (one > 0), two * _M + one, 0)
-    pair = np.where((one > 0) & (own > 0), one * _M + own, 0)
-    return one, context, pair, np.where((context > 0) & (own > 0), context * _M + own, 0)
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def _summed(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Count equal values; memory holds about a million before their counts are passed on."""
-    held, size = [], 0
-    for values in arrays:
-        held.append(values)
-        size += len(values)
-        if size >= _FLUSH:
-            yield _batch(*np.unique(np.concatenate(held), return_counts=True))
-            held, size = [], 0
-    if held:
-        yield _batch(*np.unique(np.concatenate(held), return_counts=True))
+def _grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys of a chunk, the number of each token's word, pair and triple, and where texts start.
 
-
-def _batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["key", "n"])
+    Keys of words are odd, those of pairs and triples even.
+    """
+    tokens, at = tokens_of(texts["text"].combine_chunks())
+    one = np.r_[END, tokens[:-1]]  # the end of a text stands before the next
+    two = np.r_[END, one[:-1]]
+    two[at[:-1]] = 0  # no context beyond a text's beginning
+    odd = np.uint64(1)
+    pair, triple = mix(one * _BASE + tokens), mix((two * _BASE + one) * _BASE + tokens)
+    keys, number = np.unique(np.concatenate([tokens | odd, pair & ~odd, triple & ~odd]), return_inverse=True)
+    return keys, number.reshape(3, -1), at
 
 
-def _in_same_text(values: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """How often each value occurs in its own text."""
-    _, inverse, n = np.unique(mix(values.astype(np.uint64)) ^ mix(text.astype(np.uint64)), return_inverse=True, return_counts=True)
-    return n[inverse]
+def _log_steps(values: np.ndarray) -> np.ndarray:
+    """Positive estimates as steps of their logarithm from 1 to 1023, and 0 for none."""
+    return np.where(values > 0, np.clip(np.round(_STEPS * np.log2(np.where(values > 0, values, 1))), -1000, 22) + 1001, 0).astype(np.int64)
 
 
-def _features(tokens: np.ndarray, counts: Counts, text: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token its context's frequency class, and how far pair and triple raise the base probability.
+def _features(word: np.ndarray, pair: np.ndarray, triple: np.ndarray,
+              at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token its context's frequency class, and the pair's and triple's estimates over the word's count plus one.
 
-    Where ``text`` numbers the texts, each token is judged by the counts of all other texts. Classes: 0 for a rare context, then one for each doubling
-    of the previous word's count, and from 64 on of the previous pair's count.
+    ``word``, ``pair`` and ``triple`` are the counts of those that end with the token; texts start at ``at``.
+    Classes: 0 for an unseen context, then one for each doubling of the previous word's count, and from 64 on of the
+    previous pair's count.
     """
-    one, context, pair, triple = _grams(tokens, counts.gram_words)
-    of_one = np.r_[0, counts.gram_word_counts][one]
-    of_context, of_pair, of_triple = (_lookup(counts.grams, counts.gram_counts, x) for x in (context, pair, triple))
-    if text is not None:
-        own = (_in_same_text(x, text) for x in (one, context, pair, triple))
-        of_one, of_context, of_pair, of_triple = (
-            np.maximum(x - y, 0) for x, y in zip((of_one, of_context, of_pair, of_triple), own, strict=True))
+    first, last = at[:-1], at[1:] - 1
+    of_one, of_context = np.r_[0, word[:-1]], np.r_[0, pair[:-1]]
+    of_one[first], of_context[first] = word[last], 0
     kind = np.where(of_context > 0, 64 + np.log2(np.maximum(of_context, 1)).astype(int),
                     np.where(of_one > 0, 1 + np.log2(np.maximum(of_one, 1)).astype(int), 0))
-    word = np.where(of_pair > 0, _lookup(counts.words, counts.word_counts, tokens), 0)
-    base = counts.base(word)
-    two, three = of_pair / np.maximum(of_one, 1) / base, of_triple / np.maximum(of_context, 1) / base
-    return kind, two, np.where(of_pair > 0, three, 0)
+    two, three = pair / np.maximum(of_one, 1) / (word + 1.0), triple / np.maximum(of_context, 1) / (word + 1.0)
+    return kind, two, np.where(of_context > 0, three, 0)
 
 
 def mixture_weights(kind: np.ndarray, two: np.ndarray, three: np.ndarray, n: np.ndarray, rounds: int = 60) -> np.ndarray:
@@ -149,44 +103,6 @@ def mixture_weights(kind: np.ndarray, two: np.ndarray, three: np.ndarray, n: np.
     return weights
 
 
-def corpus_counts(docs: DataFrame) -> tuple[Counts, DataFrame]:
-    """Count all words of the training texts exactly, and the frequent pairs and triples.
-
-    Returns the bounded tables for tasks, and the full table of words (``key``, ``n``).
-    """
-    spark = docs.sparkSession
-    texts = docs.select("text")
-
-    def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _summed(tokens_of(x["text"])[0] for x in _few(batches))
-
-    table = staged(texts.mapInArrow(words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
-    tokens, vocabulary = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-
-    def sorted_arrays(found: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
-        rows = found.select("key", "n").toArrow()
-        keys, n = rows["key"].to_numpy().view(kind), rows["n"].to_numpy()
-        order = np.argsort(keys)
-        return keys[order], n[order]
-
-    frequent = sorted_arrays(table.where(F.col("n") >= WORD_SHARE * tokens), np.uint64)
-    often = frequent[1] >= GRAM_SHARE * tokens
-    gram_words = spark.sparkContext.broadcast(frequent[0][often])
-
-    def grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def keys() -> Iterator[np.ndarray]:
-            for batch in _few(batches):
-                _, _, pair, triple = _grams(tokens_of(batch["text"])[0], gram_words.value)
-                yield pair[pair > 0]
-                yield triple[triple > 0]
-
-        return _summed(keys())
-
-    kept = texts.mapInArrow(grams, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    kept = sorted_arrays(kept.where(F.col("n") >= GRAM_SHARE * tokens), np.int64)
-    return Counts(tokens, vocabulary, *frequent, frequent[0][often], frequent[1][often], *kept), table
-
-
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every whole text with a model learned from the documents that are not held out.
 
@@ -197,61 +113,99 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    training = docs.where("not held_out")
-    counts, table = corpus_counts(training)
-    shared = spark.sparkContext.broadcast(counts)
-
-    def events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def codes() -> Iterator[np.ndarray]:
-            for batch in _few(batches):
-                tokens, at = tokens_of(batch["text"])
-                text = np.repeat(np.arange(batch.num_rows), np.diff(at))
-                kind, *raised = _features(tokens, shared.value, text)
-                steps = [np.where(x > 0, np.clip(np.round(_STEPS * np.log2(np.maximum(x, 1e-9))), -127, 127) + 128, 0)
-                         for x in raised]
-                yield (kind * 65536 + steps[0] * 256 + steps[1]).astype(np.int64)
-
-        return _summed(codes())
-
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    chunks, blocks = size // CHUNK_BYTES + 1, size // BLOCK_BYTES + 1
+    docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text",
+                       F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"))
+
+    def ask(texts: pa.Table) -> pa.Table:
+        """The distinct keys of a chunk and how often its training texts have them, a row for each block."""
+        keys, number, at = _grams(texts)
+        training = np.repeat(~texts["held_out"].to_numpy(), np.diff(at))
+        n = np.bincount(number[:, training].ravel(), minlength=len(keys))
+        block = ((keys >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)  # rising, as the keys are sorted
+        cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True])
+        spans = list(zip(cuts[:-1], cuts[1:], strict=True))
+        return pa.table({
+            "chunk": pa.array([texts["chunk"][0].as_py()] * len(spans), pa.int64()),
+            "block": pa.array(block[cuts[:-1]].astype(np.int64)),
+            "keys": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+            "n": pa.array([_packed(n[a:b]) for a, b in spans], pa.binary())})
+
+    def answer(asked: pa.Table) -> pa.Table:
+        """The counts over all chunks, in each chunk's order of keys; the first row has the block's sums of words."""
+        keys = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in asked["keys"].to_pylist()]
+        cuts = np.cumsum([len(x) for x in keys])[:-1]
+        keys, number = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.concatenate([_unpacked(x) for x in asked["n"].to_pylist()])
+        total = np.bincount(number, n).astype(np.int64)
+        words = total[keys & np.uint64(1) == 1]
+        rest = [0] * (asked.num_rows - 1)
+        return pa.table({
+            "chunk": asked["chunk"], "block": asked["block"],
+            "total": pa.array([_packed(x) for x in np.split(total[number], cuts)], pa.binary()),
+            "tokens": pa.array([int(words.sum()), *rest], pa.int64()),
+            "vocabulary": pa.array([int((words > 0).sum()), *rest], pa.int64())})
+
+    def count(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        """The counts of each text's tokens, and in a last row what the chunk adds to the corpus's sums.
+
+        For the weights, each training token is judged by the counts of all other texts.
+        """
+        _, number, at = _grams(texts)
+        answers = answers.sort_by("block")
+        counts = np.concatenate([_unpacked(x) for x in answers["total"].to_pylist()]).astype(np.int64)[number]
+        text = np.repeat(np.arange(len(at) - 1), np.diff(at))
+        _, same, n = np.unique(text * (number.max() + 1) + number, return_inverse=True, return_counts=True)
+        others = counts - n[same.reshape(number.shape)]
+        training = np.repeat(~texts["held_out"].to_numpy(), np.diff(at))
+        kind, two, three = _features(*np.maximum(others, 0), at)
+        events, n = np.unique(((kind << 20) + (_log_steps(two) << 10) + _log_steps(three))[training], return_counts=True)
+        ends = np.r_[at, at[-1]].astype(np.int32)
+        lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in counts]
+        none = pa.nulls(len(at) - 1, pa.list_(pa.int64()))
+        last = [pa.array([x], pa.list_(pa.int64())) for x in (events, n)]
+        sums = [pa.array([0] * (len(at) - 1) + [sum(answers[x].to_pylist())], pa.int64()) for x in ("tokens", "vocabulary")]
+        return pa.table({
+            "doc_id": pa.concat_arrays([texts["doc_id"].combine_chunks().cast(pa.int64()), pa.nulls(1, pa.int64())]),
+            "held_out": pa.concat_arrays([texts["held_out"].combine_chunks(), pa.nulls(1, pa.bool_())]),
+            "word": lists[0], "pair": lists[1], "triple": lists[2],
+            "events": pa.concat_arrays([none, last[0]]), "n": pa.concat_arrays([none, last[1]]),
+            "tokens": sums[0], "vocabulary": sums[1]})
+
+    asked = docs.groupBy("chunk").applyInArrow(ask, "chunk long, block long, keys binary, n binary")
+    answers = asked.groupBy("block").applyInArrow(
+        answer, "chunk long, block long, total binary, tokens long, vocabulary long")
+    counted = docs.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        count, "doc_id long, held_out boolean, word array<long>, pair array<long>, triple array<long>, "
+               "events array<long>, n array<long>, tokens long, vocabulary long")
+    counted = staged(counted, "token-counts")
+
+    sums = counted.where("events is not null")
+    tokens, vocabulary = sums.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in ("tokens", "vocabulary")]).first()
+    total = tokens + vocabulary + 1.0
     # one row for each context class and rounded estimates, whatever the corpus size
-    seen = training.select("text").mapInArrow(events, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    seen = seen.toArrow()
-    key, n = seen["key"].to_numpy(), seen["n"].to_numpy()
-    two, three = (np.where(x > 0, 2.0 ** ((x - 128) / _STEPS), 0) for x in (key // 256 % 256, key % 256))
-    weights = spark.sparkContext.broadcast(mixture_weights(key // 65536, two, three, n))
+    seen = sums.select(F.explode(F.arrays_zip("events", "n")).alias("x")).groupBy("x.events").agg(F.sum("x.n").alias("n")).toArrow()
+    key, n = seen["events"].to_numpy(), seen["n"].to_numpy()
+    two, three = (np.where(x > 0, total * 2.0 ** ((x - 1001) / _STEPS), 0) for x in (key >> 10 & 1023, key & 1023))
+    weights = mixture_weights(key >> 20, two, three, n)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, row = shared.value, TaskContext.get().partitionId() << 33
-        for batch in _few(batches):
-            tokens, at = tokens_of(batch["text"])
-            kind, two, three = _features(tokens, own)
-            w = weights.value[kind]
-            gain = np.log10(w[:, 0] + w[:, 1] * two + w[:, 2] * three)
-            seen = _lookup(own.words, own.word_counts, tokens)
-            rare = seen == 0
-            base = np.where(rare, 0, np.log10(own.base(seen)))
-            sums = [np.add.reduceat(x, at[:-1]) for x in (gain, base, ~rare)]
-            places = np.r_[0, np.cumsum(rare)][at]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            at = batch["word"].offsets.to_numpy()
+            word, pair, triple = (batch[x].flatten().to_numpy() for x in ("word", "pair", "triple"))
+            at = at - at[0]
+            kind, two, three = _features(word, pair, triple, at)
+            w = weights[kind]
+            gain = np.log10(w[:, 0] + total * (w[:, 1] * two + w[:, 2] * three))
+            known, base, gain = (np.add.reduceat(x, at[:-1]) for x in ((word > 0).astype(np.int64), np.log10((word + 1) / total), gain))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + batch.num_rows)), batch["doc_id"].cast(pa.int64()), batch["held_out"],
-                 pa.array(np.diff(at)), *[pa.array(x, t) for x, t in zip(sums, (pa.float64(), pa.float64(), pa.int64()), strict=True)],
-                 pa.ListArray.from_arrays(pa.array(places.astype(np.int32)), pa.array(tokens[rare].view(np.int64)))],
-                ["row", "doc_id", "held_out", "n_tokens", "gain", "base", "known", "rare"])
-            row += batch.num_rows
-
-    scored = staged(docs.mapInArrow(
-        score, "row long, doc_id long, held_out boolean, n_tokens long, gain double, base double, known long, "
-               "rare array<long>"), "scored-documents")
-
-    # rare words are looked up in the full table
-    rare = scored.select("row", F.explode("rare").alias("key")).join(table, "key", "left")
-    total = counts.tokens + counts.vocabulary + 1.0
-    rare = rare.groupBy("row").agg(
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(total))).alias("rare_base"),
-        F.count("n").alias("rare_known"))
-    base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(counts.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("gain")).alias("score"))
+                [batch["doc_id"], batch["held_out"], pa.array(np.diff(at).astype(np.int64)), pa.array(known),
+                 pa.array(np.full(len(known), tokens)), pa.array(base), pa.array(base + gain)],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return counted.where("events is null").select("doc_id", "held_out", "word", "pair", "triple").mapInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+               "score double")

@@ -204,6 +204,17 @@ def test_scores_follow_the_definition_and_beat_word_frequencies(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 10
 
 
+def test_rare_pairs_and_triples_count(spark):
+    texts = [" ".join(words(3000, 60 + i)) for i in range(40)]
+    phrases = [words(8, 200 + i) for i in range(400)]
+    for i in range(40):  # each phrase is in two or three of the training texts
+        texts[i] += " " + " ".join(" ".join(phrases[(10 * i + j) % 400]) for j in range(25))
+    texts += [" ".join(w for p in phrases for w in p), " ".join(p[i] for i in range(8) for p in phrases)]
+    ordered, mixed = (r for r in score_documents(make(spark, texts), F.col("doc_id") >= 40).orderBy("doc_id").collect() if r.held_out)
+    assert ordered.base_score == pytest.approx(mixed.base_score)
+    assert ordered.score > ordered.base_score + 1000 and ordered.score > mixed.score + 1000
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "uvwxy", "cc": "klmno"}
     draw = random.Random(40)
