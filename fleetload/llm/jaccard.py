@@ -174,6 +174,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     sets = texts.join(members, "doc_id").select("region", "n", "node", "text").mapInArrow(
         read_sets, "region long, n long, node long, shingles array<long>")
+
+    def unnamed_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets, key in set_keys(batches, words):
+            for i in np.unique(key, return_index=True)[1]:
+                yield pa.RecordBatch.from_arrays([pa.array(key[i : i + 1]), pa.array([sets[i].view(np.int64)])], ["node", "shingles"])
+
+    # sets that only rows without doc_id have are found by their key
+    unnamed = texts.where("doc_id is null").mapInArrow(unnamed_sets, "node long, shingles array<long>")
+    unnamed = unnamed.join(members.where("doc_id is null"), "node").select("region", "n", "node", "shingles")
+    sets = sets.unionByName(unnamed)
     sets = staged(sets, "region-sets")  # a repeated row brings its set again, which links to itself only
     links = _links(sets, percent)
     groups = connected_components(links)

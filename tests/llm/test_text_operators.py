@@ -144,6 +144,16 @@ def test_large_regions_split_into_rings_find_the_same_groups(spark, monkeypatch)
     assert sorted(near_duplicate_groups(make(spark, texts)).collect()) == whole
 
 
+def test_rows_without_id_link_others(spark, monkeypatch):
+    base = words(64, 70)
+    chain = [" ".join(base[i : i + 50]) for i in (0, 4, 8)]  # each links to the next only
+    ids = [1, None, 3]
+    for limit in (512, 2):
+        monkeypatch.setattr("fleetload.llm.jaccard.REGION_LIMIT", limit)
+        found = near_duplicate_groups(make(spark, chain, ids)).collect()
+        assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 1), (1, 1), (3, 1)]
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     shared, own = words(70, 20), [words(90, s) for s in (21, 22, 23, 24)]
     edited = list(shared)
