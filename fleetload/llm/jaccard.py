@@ -141,18 +141,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
                      *[pa.array(np.repeat(np.array(x, dtype=np.int64), sizes)) for x in (node, cut, spare)]],
                     ["part", "node", "cut", "spare"])
 
-    # parts that several sets have; the same sets often share many, and one name for these is enough
+    # parts that several sets have; the same sets often share many, and one name for these is enough. Empty parts come
+    # first in the order, so they take their places even where no other set has them
     same = Window.partitionBy("part")
     shared = (
         texts.mapInArrow(parts, "part long, node long, cut long, spare long")
         .withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same),
                       "n": F.count(F.lit(1)).over(same)})
-        .where("low < high")
-        .select("node", "cut", "spare", "part", F.xxhash64("low", "high", "n").alias("sharers"),
+        .where("low < high or part < 0")
+        .select("node", "cut", "spare", "part", (F.col("low") < F.col("high")).alias("met"), F.xxhash64("low", "high", "n").alias("sharers"),
                 F.when(F.col("part") < 0, F.lit(2**62)).otherwise(F.col("n")).alias("n"))
     )
     common_first = Window.partitionBy("node", "cut").orderBy(F.desc("n"), F.desc("part"))
-    kept = shared.withColumn("place", F.dense_rank().over(common_first)).where("place > spare")
+    kept = shared.withColumn("place", F.dense_rank().over(common_first)).where("place > spare and met")
     regions = staged(connected_components(kept.select(F.col("sharers").alias("a"), F.col("node").alias("b"))), "regions")
 
     # one document stands for each set of a region

@@ -154,6 +154,12 @@ def test_rows_without_id_link_others(spark, monkeypatch):
         assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 1), (1, 1), (3, 1)]
 
 
+def test_short_texts_link_through_their_only_common_part(spark):
+    text = words(9, 366)  # the four common runs fall into one part
+    found = near_duplicate_groups(make(spark, [" ".join(text), " ".join(text[:8])])).collect()
+    assert [r.component_id for r in found] == [0, 0]
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     shared, own = words(70, 20), [words(90, s) for s in (21, 22, 23, 24)]
     edited = list(shared)
