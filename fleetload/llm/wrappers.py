@@ -7,9 +7,11 @@ and a text is either fixed or a slot for page content. Text that the template fi
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -42,7 +44,8 @@ _APART_NAMES = frozenset(
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 _MAIN = frozenset(("article", "main"))
 _WORD = re.compile(r"[a-z]+")
-#: A text is fixed by the template if at least this many pages have it at its place, and no page another.
+#: A text is fixed by the template if at least this many pages, and most pages of the host, have it at its place, and
+#: no page another. Copies of a page count once.
 _LEAST_PAGES = 3
 
 
@@ -155,11 +158,11 @@ def align(one: list[Field], other: list[Field]) -> list[Field]:
     return merged
 
 
-def fixed_texts(wrapper: list[Field]) -> list[list[str]]:
-    """Paths and texts that the template fixes. Where no text varies, the pages are copies and nothing is known."""
+def fixed_texts(wrapper: list[Field], pages: int = 0) -> list[list[str]]:
+    """Paths and texts that the template of so many pages fixes. Where no text varies, nothing is known."""
     if all(x[1] is not None for x in wrapper):
         return []
-    return [[x[0], x[1]] for x in wrapper if x[1] is not None and x[2] >= _LEAST_PAGES]
+    return [[x[0], x[1]] for x in wrapper if x[1] is not None and x[2] >= _LEAST_PAGES and 2 * x[2] > pages]
 
 
 def main_text(blocks: list[Block], fixed: set[tuple[str, str]]) -> str:
@@ -176,8 +179,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``url``, ``text`` (blocks joined by line feeds, white space inside a block as one blank) and ``n_chars``. Null
     and empty pages and those without an article have an empty text. Pages without a host share no wrapper.
 
-    Each task aligns the pages that it reads into one wrapper per host; these few rows per host are then aligned
-    with each other. Pages are read again to apply the wrappers, and only travel if the wrappers are too many to
+    Of pages with the same content only one is used to learn. Each task aligns its pages into one wrapper per host;
+    these few rows per host are then aligned with each other. Pages are read again to apply the wrappers, and only travel if the wrappers are too many to
     be sent to all tasks.
     """
     spark = pages.sparkSession
@@ -185,26 +188,39 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
 
+    def structures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = [page_blocks(x) for x in batch["html"].to_pylist()]
+            content = ["\n".join(x.text for x in blocks if not x.apart) for blocks in pages]
+            yield pa.RecordBatch.from_arrays(
+                [batch["host"], pa.array([hashlib.sha256(x.encode("utf-8", "replace")).digest() for x in content], pa.binary()),
+                 pa.array([json.dumps(page_fields(x)) for x in pages], pa.string())], ["host", "content", "wrapper"])
+
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, list[Field]] = {}
+        counts: Counter[str] = Counter()
         for batch in batches:
-            for name, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                fields = page_fields(page_blocks(page))
-                if fields:
-                    wrappers[name] = align(wrappers[name], fields) if name in wrappers else fields
+            for name, text in zip(batch["host"].to_pylist(), batch["wrapper"].to_pylist(), strict=True):
+                wrappers[name] = align(wrappers[name], json.loads(text)) if name in wrappers else json.loads(text)
+                counts[name] += 1
         yield pa.RecordBatch.from_arrays(
-            [pa.array(wrappers, pa.string()), pa.array(map(json.dumps, wrappers.values()), pa.string())], ["host", "wrapper"])
+            [pa.array(wrappers, pa.string()), pa.array(map(json.dumps, wrappers.values()), pa.string()),
+             pa.array([counts[x] for x in wrappers], pa.int64())], ["host", "wrapper", "pages"])
 
     def unite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key"):
             wrappers: dict[str, list[Field]] = {}
-            for name, text in zip(table["host"].to_pylist(), table["wrapper"].to_pylist(), strict=True):
+            counts: Counter[str] = Counter()
+            for name, text, n in zip(*(table[x].to_pylist() for x in ("host", "wrapper", "pages")), strict=True):
                 wrappers[name] = align(wrappers[name], json.loads(text)) if name in wrappers else json.loads(text)
-            fixed = {k: json.dumps(v) for k, x in wrappers.items() if (v := fixed_texts(x))}
+                counts[name] += n
+            fixed = {k: json.dumps(v) for k, x in wrappers.items() if (v := fixed_texts(x, counts[k]))}
             yield pa.RecordBatch.from_arrays(
                 [pa.array(fixed, pa.string()), pa.array(fixed.values(), pa.string())], ["host", "fixed"])
 
-    wrappers = pages.where("host != ''").select("host", "html").mapInArrow(learn, "host string, wrapper string")
+    found = pages.where("host != ''").select("host", "html").mapInArrow(structures, "host string, content binary, wrapper string")
+    found = found.groupBy("host", "content").agg(F.min("wrapper").alias("wrapper")).select("host", "wrapper")
+    wrappers = found.mapInArrow(learn, "host string, wrapper string, pages long")
     wrappers = wrappers.withColumn("key", F.xxhash64("host")).repartition("key").sortWithinPartitions("key", "host", "wrapper")
     wrappers = staged(wrappers.mapInArrow(unite, "host string, fixed string"), "wrappers")
 

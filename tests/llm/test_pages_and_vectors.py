@@ -43,6 +43,16 @@ def test_template_text_of_a_host_is_left_out(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("copies", [3, 9])
+def test_text_of_copied_pages_is_no_template(spark, copies):
+    page = "<div><p>Follow us</p>{}<p class=t>Story {}</p></div>"
+    rows = [(i, f"http://a.example/{i}", page.format("<h3>Part one</h3>", "x")) for i in range(copies)]
+    rows += [(20 + i, f"http://a.example/{20 + i}", page.format("", i)) for i in range(5)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        **{i: "Part one\nStory x" for i in range(copies)}, **{20 + i: f"Story {i}" for i in range(5)}}
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = np.round(draw.normal(size=(700, 8)), 1)  # rounded, so that scores tie
