@@ -15,6 +15,7 @@ from fleetload.llm.packing import pack_documents
 from fleetload.llm.passages import repeated_passages
 from fleetload.llm.shards import interleaved_shards
 from fleetload.llm.sketches import edited_fingerprints
+from fleetload.llm.url_filter import judge_addresses
 from fleetload.llm.vector_search import top_inner_products
 from fleetload.llm.wrappers import extract_main_text
 from fleetload.session import read_table
@@ -95,3 +96,12 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a seventh of them, by id, is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_documents(read_table(spark, data_dir, "documents"), held_out)
+
+
+#: Hosts and paths whose pages are always taken or always left out.
+ADDRESS_RULES = {"com/": True, "example.com/en/": False, "www.example.com/en/": True, "net/es/": False, "net/fr/": False}
+
+
+def accepted_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take each web page, by rules on its address or else by the characters of the address."""
+    return judge_addresses(read_table(spark, data_dir, "pages"), ADDRESS_RULES)
