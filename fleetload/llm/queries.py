@@ -17,6 +17,7 @@ from fleetload.llm.shards import interleaved_shards
 from fleetload.llm.sketches import edited_fingerprints
 from fleetload.llm.url_filter import judge_addresses
 from fleetload.llm.vector_search import top_inner_products
+from fleetload.llm.whitening import whiten
 from fleetload.llm.wrappers import extract_main_text
 from fleetload.session import read_table
 
@@ -105,3 +106,8 @@ ADDRESS_RULES = {"com/": True, "example.com/en/": False, "www.example.com/en/":
 def accepted_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to take each web page, by rules on its address or else by the characters of the address."""
     return judge_addresses(read_table(spark, data_dir, "pages"), ADDRESS_RULES)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
