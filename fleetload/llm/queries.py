@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetload.llm.alignment import align_tokenizers
 from fleetload.llm.byte_bpe import encode_documents, ranks_of_lines
 from fleetload.llm.jaccard import near_duplicate_groups
 from fleetload.llm.language import identify_languages
@@ -111,3 +112,9 @@ def accepted_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 strongest whitened components of every vector."""
     return whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece-based tokenizer match in every document."""
+    return align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(),
+                            tokenizer_file("piece_bpe_32k.model"))
