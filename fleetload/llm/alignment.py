@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ from fleetload.llm.packing import fast_encoder
 from fleetload.llm.tables import staged
 from fleetload.session import ship_package
 
-#: Bytes of text whose documents are counted together; links and distinct words of documents worked through at a time.
-CHUNK_BYTES, LINKS, WORDS = 1 << 24, 1 << 22, 1 << 20
+#: Bytes of text whose documents are counted together.
+CHUNK_BYTES = 1 << 21
+#: Words encoded, links listed and distinct words of documents expanded at a time.
+SLICE, LINKS, WORDS = 20_000, 1 << 20, 1 << 18
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 #: Texts in which some blank is not between two visible characters.
 _OTHER_BLANKS = r"^ | $| [\s\x{85}\x{1c}-\x{1f}\p{Z}]"
@@ -113,6 +116,15 @@ class Aligner:
         powers = 10 ** np.arange(width - 1, -1, -1)
         self.digits = np.where((ids >= powers) | (powers == 1), ids // powers % 10 + 48, 0).astype(np.uint8)
 
+    def _tokens(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """Whether each word is sound, the numbers of its tokens, and all tokens of the sound ones."""
+        whole = [" " + x for x in words]
+        a, b = [self.encode(x) for x in whole], self.pieces.encode(words, num_threads=1)
+        sound = [b"".join([self.bytes_b[i] for i in y]) == x.encode() for x, y in zip(whole, b, strict=True)]
+        n_a, n_b = (np.array([len(x) * good for x, good in zip(side, sound, strict=True)], dtype=np.int64) for side in (a, b))
+        flat = (np.fromiter(chain.from_iterable(compress(side, sound)), np.int64) for side in (a, b))
+        return np.array(sound, dtype=bool), n_a, n_b, *flat
+
     def words(self, words: list[str]) -> dict:
         """Tokens, groups and links of each word, a blank before it included.
 
@@ -120,11 +132,8 @@ class Aligner:
         each group: ``a1,a2|b1;a3|b2,b3``. ``links`` are the distinct pairs of each word, ``pair`` their number among all
         pairs of these words, ``times`` how often the word has them; word w has those from ``first[w]`` to ``first[w + 1]``.
         """
-        whole = [" " + x for x in words]
-        a, b = [self.encode(x) for x in whole], self.pieces.encode(words, num_threads=1)
-        sound = np.array([b"".join([self.bytes_b[i] for i in y]) == x.encode() for x, y in zip(whole, b, strict=True)], dtype=bool)
-        n_a, n_b = (np.where(sound, np.fromiter(map(len, x), np.int64, len(x)), 0) for x in (a, b))
-        a, b = (np.array([i for x, good in zip(side, sound, strict=True) if good for i in x], dtype=np.int64) for side in (a, b))
+        sound, n_a, n_b, a, b = (np.concatenate(x) for x in zip(*(
+            self._tokens(words[low : low + SLICE]) for low in range(0, max(len(words), 1), SLICE)), strict=True))
         words_a, words_b = _starts(n_a), _starts(n_b)
         at_a, at_b = common_ends(np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b]), words_a, words_b)
         in_a, in_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)  # tokens of each group
@@ -174,7 +183,13 @@ def aligned_chunk(aligner: Aligner, docs: pa.Table, with_groups: bool) -> dict:
     whole = (_sums(~found["sound"][codes], ends) == 0) & (pc.binary_length(texts).to_numpy() > 0)
     kept = np.repeat(whole, np.diff(ends))
     codes, ends = codes[kept], _starts(np.where(whole, np.diff(ends), 0))
-    listed = [b";".join([found["texts"][x] for x in codes[low:high].tolist()]) for low, high in zip(ends[:-1], ends[1:], strict=True)]
+    digests, groups = [], [] if with_groups else None
+    for low, high in zip(ends[:-1], ends[1:], strict=True):
+        text = b";".join([found["texts"][x] for x in codes[low:high].tolist()])
+        digests.append(hashlib.sha256(text).hexdigest() if text else "")
+        if with_groups:
+            groups.append(text.decode())
+    del found["texts"]
 
     doc = np.repeat(np.arange(len(whole)), np.diff(ends))
     ordered = np.sort(doc * len(words) + codes)
@@ -190,8 +205,7 @@ def aligned_chunk(aligner: Aligner, docs: pa.Table, with_groups: bool) -> dict:
         "doc_id": docs["doc_id"].to_pylist(), "n_words": np.diff(ends).tolist(),
         **{x: _sums(found[x][codes], ends).tolist() for x in ("n_a", "n_b", "n_groups")},
         "n_links": _sums(_sums(found["times"], first)[codes], ends).tolist(),
-        "groups_sha256": [hashlib.sha256(x).hexdigest() if x else "" for x in listed],
-        "groups": [x.decode() for x in listed] if with_groups else None,
+        "groups_sha256": digests, "groups": groups,
         "words": _packed(np.diff(ordered - doc * len(words), prepend=0) % 2**32),
         "sizes": _packed(sizes), "pair": _packed(found["pair"]), "times": _packed(found["times"]),
         "keys": found["keys"].tolist(), "held": held.tolist()}
