@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetload.functions.events import event_time, normalised_status, parse_status_message
+from fleetload.functions.events import normalised_status, with_status_fields
 from fleetload.functions.text import ISO_DATETIME_PATTERN
 from fleetload.operators.joins import checked_broadcast
 from fleetload.functions import days_between
@@ -21,9 +21,9 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_events(messages: DataFrame) -> DataFrame:
     """Valid events: lines that are JSON objects with event id, vin, defect code, status and a parseable time."""
-    p = messages.select("file_seq", "line_no", parse_status_message("body").alias("m"))
-    ev = p.select("file_seq", "line_no", "m.event_id", "m.vin", "m.defect_code", "m.dealer_code",
-                  normalised_status("m.status").alias("status"), event_time("m.event_ts").alias("event_ts"))
+    fields = "event_id", "vin", "defect_code", "dealer_code", "status", "event_ts"
+    ev = with_status_fields(messages.select("file_seq", "line_no", "body"), "body", *fields) \
+        .select("file_seq", "line_no", *fields).withColumn("status", normalised_status("status"))
     return ev.filter(F.col("event_id").isNotNull() & F.col("vin").isNotNull() & F.col("defect_code").isNotNull()
                      & F.col("status").isNotNull() & F.col("event_ts").isNotNull())
 
@@ -69,8 +69,8 @@ FROM l LEFT JOIN campaigns c ON c.defect_code = l.defect_code WHERE l.rn = 1
 
 def broadcast_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status lines joined to the dealer master, broadcast whole to every task; the lines are never shuffled."""
-    m = _messages(spark, data_dir).select("file_name", "line_no", parse_status_message("body").alias("m"))
-    lines = m.select("file_name", "line_no", F.col("m.dealer_code").alias("dealer_code"))
+    m = _messages(spark, data_dir).select("file_name", "line_no", "body")
+    lines = with_status_fields(m, "body", "dealer_code").select("file_name", "line_no", "dealer_code")
     d = read_table(spark, data_dir, "dealers").select("dealer_code", "region")
     return lines.join(checked_broadcast(d), "dealer_code").select("file_name", "line_no", "dealer_code",
                                                                              "region")

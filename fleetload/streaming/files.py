@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetload.functions.events import normalised_status, parse_status_line
+from fleetload.functions.events import json_object, normalised_status, with_status_fields
 from fleetload.session import path_exists
 
-DECLARED_FIELDS = ["event_id", "vin", "defect_code", "dealer_code", "status", "note", "event_ts", "odometer_km"]
-
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of a path (scheme included), as Spark reports file paths."""
@@ -32,13 +30,25 @@ def qualified(spark: SparkSession, path: str) -> str:
 def read_status_files(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of status lines from files matching ``pattern`` (a folder glob): one row for every line, blank ones too.
 
-    A line that is not a JSON object has every field NULL; a field of the wrong JSON type is NULL; in both cases
-    ``corrupt_record`` holds the line. Unknown fields are ignored.
+    A line that is not a JSON object has every field NULL and a false ``is_object``; a field of the wrong JSON type is
+    NULL; in both cases ``corrupt_record`` holds the line. Unknown fields are ignored.
     """
     r = spark.readStream
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.text(pattern).withColumns(parse_status_line("value")).drop("value")
+    return with_status_fields(r.text(pattern), "value").drop("value")
+
+
+def read_inferred_files(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame:
+    """Stream of lines with the fields of a schema from :func:`stored_schema`: one row for every line, blank ones too.
+
+    ``corrupt_record`` holds lines that are not JSON objects; these have no field.
+    """
+    fields = T.StructType([f for f in schema.fields if f.name != "corrupt_record"])
+    is_object = json_object("value").isNotNull()
+    lines = spark.readStream.text(pattern).withColumn("corrupt_record", F.when(~is_object, F.col("value")))
+    parsed = F.from_json(F.when(F.col("corrupt_record").isNull(), F.col("value")), fields)
+    return lines.withColumn("_fields", parsed).select("_fields.*", "corrupt_record", "_metadata")
 
 
 def with_lineage(df: DataFrame, root: str) -> DataFrame:
@@ -50,14 +60,6 @@ def with_lineage(df: DataFrame, root: str) -> DataFrame:
                            "ingested_at": F.localtimestamp()})
 
 
-def is_object_line(df: DataFrame, fields: list[str] = DECLARED_FIELDS) -> F.Column:
-    """False for lines that did not parse as a JSON object (corrupt, with no field recovered)."""
-    any_field = F.lit(False)
-    for c in fields:
-        any_field = any_field | F.col(c).isNotNull()
-    return F.col("corrupt_record").isNull() | any_field
-
-
 def drain(df: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
           query_name: str | None = None) -> StreamingQuery:
     """Append the stream to the Parquet table at ``table_path`` through ``checkpoint``; by default process every
@@ -92,14 +94,16 @@ def ingest_status_files(spark: SparkSession, root: str, pattern: str, table_path
 def stored_schema(spark: SparkSession, pattern: str, schema_path: str) -> T.StructType:
     """The schema saved at ``schema_path``; on first use it is inferred from the landed files and saved.
 
-    Inference is one batch pass over the files (fields sorted by name, numbers and text mixed become text, a
-    ``corrupt_record`` column when malformed lines exist). A restart reuses the stored schema unchanged.
+    Inference is one batch pass over the JSON objects of the files: fields are sorted by name, and those with both numbers
+    and text become text. ``corrupt_record`` is added for other lines. A restart reuses the stored schema unchanged.
     """
     if path_exists(spark, schema_path):
         return T.StructType.fromJson(json.loads(spark.read.text(schema_path).first()[0]))
-    schema = spark.read.options(mode="PERMISSIVE", columnNameOfCorruptRecord="corrupt_record").json(pattern).schema
-    if "corrupt_record" not in schema.names:  # later files can have malformed lines
-        schema = schema.add("corrupt_record", "string")
+    found = spark.read.text(pattern).agg(F.schema_of_variant_agg(json_object("value"))).first()[0] or ""
+    fields = T.DataType.fromDDL(found.replace("OBJECT<", "STRUCT<")).fields if found.startswith("OBJECT<") else []
+    mixed = T.VariantType(), T.NullType()
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.dataType in mixed else f.dataType)
+                           for f in sorted(fields, key=lambda f: f.name)]).add("corrupt_record", "string")
     spark.createDataFrame([(schema.json(),)], "s string").coalesce(1).write.text(schema_path)
     return schema
 
