@@ -49,3 +49,19 @@ def hours(a: str, b: str) -> str:
 
 def days(a: str, b: str) -> str:
     return f"((epoch_us({b}) - epoch_us({a})) / 86400000000.0)"
+
+
+def _event_field(name: str, types: str, sql_type: str = "VARCHAR") -> str:
+    return (f"CASE WHEN try(json_type(body)) = 'OBJECT' AND try(json_type(body -> '{name}')) IN ({types}) "
+            f"THEN try(CAST(body ->> '{name}' AS {sql_type})) END")
+
+
+_EVENT_TS = _event_field("event_ts", "'VARCHAR'")
+#: The fields of all lifecycle messages, each NULL unless it has its declared type.
+REPAIR_EVENTS_SQL = "SELECT file_name, line_no, " + ", ".join(
+    f"{_event_field(x, chr(39) + 'VARCHAR' + chr(39))} AS {x}" for x in ("vin", "defect_code", "dealer_code")) + f""",
+    upper({strip(_event_field("status", "'VARCHAR'"))}) AS status,
+    {_event_field("event_id", "'UBIGINT', 'BIGINT'", "BIGINT")} AS event_id,
+    CASE WHEN regexp_full_match({_EVENT_TS}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{3}}')
+         THEN TRY_CAST(replace({_EVENT_TS}, 'T', ' ') AS TIMESTAMP) END AS event_ts
+FROM lifecycle_messages"""
