@@ -167,8 +167,8 @@ def new_tasks(extract: DataFrame, target: DataFrame, run_date: dt.date,
 
     Rows with a NULL business-key part are dropped; per key the latest extraction wins, then the latest
     creation time. Ids are consecutive in creation-time order (then the key columns) and assigned by the
-    distributed ``rank_rows``. The new rows are checkpointed once, so ``observations`` ('read', 'valid_keys',
-    'deduped') collect their row counts from exactly one pass over the extract.
+    distributed ``rank_rows``. The new rows are checkpointed before they are sorted, so ``observations`` ('read',
+    'valid_keys', 'deduped') collect their row counts from exactly one pass over the extract.
     """
     obs = observations or {}
 
@@ -220,7 +220,6 @@ def load_new_tasks(extract: DataFrame, table: TaskTable, run_date: dt.date, run_
         rows = new_tasks(extract, table.read(), run_date, obs)
         for s in STEPS[:3]:
             done[s] = int(obs[s].get["rows"])
-        rows = rows.checkpoint(eager=True)
         done["new"] = rows.count()
         table.append(rows)
         done["appended"] = done["new"]
