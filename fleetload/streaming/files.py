@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -87,8 +87,17 @@ INGESTED_COLUMNS = ["event_id", "vin", "defect_code", "dealer_code", "status", "
 def ingest_status_files(spark: SparkSession, root: str, pattern: str, table_path: str, checkpoint: str) -> int:
     """One run of the status ingest: drain new files into the table; returns the rows this run added."""
     rows = with_lineage(read_status_files(spark, pattern), root).select(*INGESTED_COLUMNS)
-    q = drain(rows, table_path, checkpoint)
-    return sum(p["numInputRows"] for p in q.recentProgress)
+    return _added(spark, table_path, lambda: drain(rows, table_path, checkpoint))
+
+
+def _added(spark: SparkSession, table_path: str, run: Callable[[], object]) -> int:
+    """How many rows a table has more after a run; the progress of a stream only tells of its last hundred batches."""
+    def rows() -> int:
+        return spark.read.parquet(table_path).count() if path_exists(spark, f"{table_path}/_spark_metadata") else 0
+
+    before = rows()
+    run()
+    return rows() - before
 
 
 def stored_schema(spark: SparkSession, pattern: str, schema_path: str) -> T.StructType:
@@ -132,55 +141,43 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
 
 def record_batches(spark: SparkSession, root: str, pattern: str, table_path: str, checkpoint: str, audit_path: str,
                    files_per_batch: int = 1,
-                   write_audit: Callable[[SparkSession, str, list], None] | None = None) -> None:
+                   write_audit: Callable[[DataFrame, str], None] | None = None) -> None:
     """Ingest in micro-batches of at most ``files_per_batch`` files, with one audit row per batch and file
     (batch id, file, input rows).
 
-    Each batch becomes the folder ``batch_id=<n>`` of the table in one rename, so a batch that the stream repeats
-    after a crash is found there and neither it nor its audit rows are written twice. A new checkpoint starts with
+    Each batch becomes the folder ``batch_id=<n>`` of the table in one rename, so a batch that the stream repeats after a
+    crash is found there and not written twice. When the backlog is done, the table itself tells what is missing in the
+    audit: one job logs all new batches, and those of an earlier run that broke off before. A new checkpoint starts with
     batch 0 again and needs a new table.
     """
     from fleetload.sources import audit
 
-    root_df = with_lineage(read_status_files(spark, pattern, max_files_per_trigger=files_per_batch), root)
-    log_rows = write_audit or (lambda s, p, rows: audit.append_rows(s, p, rows, audit.BATCH_AUDIT_SCHEMA))
-
-    def per_file(rows: DataFrame, batch_id: int) -> list[tuple]:
-        return [(batch_id, r["source_file"], int(r["count"])) for r in rows.groupBy("source_file").count().collect()]
+    rows = with_lineage(read_status_files(spark, pattern, max_files_per_trigger=files_per_batch), root)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        own, batch_id = batch.sparkSession, int(batch_id)
-        folder = f"{table_path}/batch_id={batch_id}"
-        if path_exists(own, folder):
-            logged = path_exists(own, audit_path) and not audit.read_audit(
-                own, audit_path, audit.BATCH_AUDIT_SCHEMA).where(F.col("batch_id") == batch_id).isEmpty()
-            if not logged:
-                log_rows(own, audit_path, per_file(own.read.parquet(folder), batch_id))
-            return
-        obs = Observation(f"batch-{uuid.uuid4().hex[:8]}")
-        watched = batch.observe(obs, F.count(F.lit(1)).alias("n"), F.min("source_file").alias("lo"),
-                                F.max("source_file").alias("hi"))
-        written = f"{table_path}/_writing-{uuid.uuid4().hex}"
-        watched.write.parquet(written)
-        m = obs.get
-        _rename(own, written, folder)
-        if m["n"]:
-            one_file = [(batch_id, m["lo"], int(m["n"]))]
-            log_rows(own, audit_path, one_file if m["lo"] == m["hi"] else per_file(own.read.parquet(folder), batch_id))
-
-    q = root_df.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception():
-        raise RuntimeError(str(q.exception()))
+        folder = f"{table_path}/batch_id={int(batch_id)}"
+        if not path_exists(batch.sparkSession, folder):
+            written = f"{table_path}/_writing-{uuid.uuid4().hex}"
+            batch.write.parquet(written)
+            _rename(batch.sparkSession, written, folder)
+
+    rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start() \
+        .awaitTermination()
+    if not path_exists(spark, table_path):
+        return
+    counts = spark.read.parquet(table_path).groupBy(F.col("batch_id").cast("bigint").alias("batch_id"), F.col("source_file").alias("file_name")) \
+        .agg(F.count(F.lit(1)).alias("input_rows"))
+    if path_exists(spark, audit_path):
+        counts = counts.join(audit.read_audit(spark, audit_path, audit.BATCH_AUDIT_SCHEMA).select("batch_id").distinct(), "batch_id", "left_anti")
+    (write_audit or (lambda new, path: new.coalesce(1).write.mode("append").parquet(path)))(counts, audit_path)
 
 
 def ingest_binary_files(spark: SparkSession, pattern: str, table_path: str, checkpoint: str) -> int:
     """Whole files as rows (path, modification time, length, bytes), appended through a checkpoint."""
     stream = spark.readStream.format("binaryFile") \
         .schema("path string, modificationTime timestamp, length bigint, content binary").load(pattern)
-    q = drain(stream.withColumnRenamed("modificationTime", "modification_time"), table_path, checkpoint)
-    return sum(p["numInputRows"] for p in q.recentProgress)
+    stream = stream.withColumnRenamed("modificationTime", "modification_time")
+    return _added(spark, table_path, lambda: drain(stream, table_path, checkpoint))
 
 
 def continuous_map(source: DataFrame, transform: Callable[[DataFrame], DataFrame], checkpoint: str,
