@@ -32,13 +32,22 @@ def _spread_bits(x: Column) -> Column:
     return x
 
 
-def text_prefix_number(c: Column, chars: int = 4) -> Column:
-    """Order-preserving number from the first ``chars`` characters (7-bit code points, shorter text padded)."""
-    v = F.lit(0).cast("bigint")
-    for i in range(chars):
-        ch = F.coalesce(F.ascii(F.substring(c, i + 1, 1)), F.lit(0))
-        v = F.shiftleft(v, 7).bitwiseOR(F.least(ch, F.lit(127)).cast("bigint"))
-    return v
+def range_number(df: DataFrame, column: str, ranges: int = 64) -> Column:
+    """Which of up to ``ranges`` ranges of ``column`` a value lies in, from 1 on; NULL is in range 0.
+
+    The bounds come from the data, so that the ranges hold similar numbers of rows, however long a beginning the values
+    share. Only the bounds reach the driver.
+    """
+    dealt = df.select(column).dropna().repartitionByRange(ranges, column)
+    lows = sorted(r["low"] for r in dealt.groupBy(F.spark_partition_id()).agg(F.min(column).alias("low")).collect())[1:]
+
+    def number(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first + 1)
+        middle = (first + last) // 2
+        return F.when(F.col(column) < F.lit(lows[middle]), number(first, middle)).otherwise(number(middle + 1, last))
+
+    return F.when(F.col(column).isNull(), 0).otherwise(number(0, len(lows)))
 
 
 def z_value(a: Column, b: Column) -> Column:

@@ -12,7 +12,7 @@ from fleetload.functions import digits_to_int, strip_ws
 from fleetload.operators.aggregates import group_json
 from fleetload.operators.joins import checked_broadcast
 from fleetload.operators.keys import rank_rows
-from fleetload.operators.layout import text_prefix_number, write_clustered, z_value
+from fleetload.operators.layout import range_number, write_clustered, z_value
 from fleetload.operators.loads import exists_flag
 from fleetload.plans import sqlparts as q
 from fleetload.plans.feed import DEFAULT_AS_OF, FEED_KEYS, SNAPSHOT_COLUMNS
@@ -238,8 +238,7 @@ def clustered_defect_layout(spark: SparkSession, data_dir: str, files: int = 16,
     """Write defects Z-ordered on (camp_status_date, vin_prefix), then read back with a two-column range filter."""
     v = _defects(spark, data_dir)
     path = new_work_path(spark, "defects-clustered")
-    days = F.coalesce(F.unix_date("camp_status_date") + F.lit(1 << 20), F.lit(0))
-    write_clustered(v, path, z_value(days, text_prefix_number(F.col("vin_prefix"))), files)
+    write_clustered(v, path, z_value(range_number(v, "camp_status_date"), range_number(v, "vin_prefix")), files)
     back = spark.read.parquet(path)
     return back.filter(F.col("camp_status_date").between(F.lit(date_from), F.lit(date_to))
                        & F.col("vin_prefix").startswith(vin_start)) \

@@ -29,12 +29,11 @@ def test_matches_reference_sql(spark, duck, sf_dir, name, sql):
 
 
 def test_clustered_files_are_skipped(spark, sf_dir):
-    from fleetload.operators.layout import text_prefix_number, write_clustered, z_value
+    from fleetload.operators.layout import range_number, write_clustered, z_value
     from fleetload.session import new_work_path
     v = spark.read.parquet(f"{sf_dir}/vehicle_defects.parquet")
     path = new_work_path(spark, "zorder-test")
-    days = F.coalesce(F.unix_date("camp_status_date") + F.lit(1 << 20), F.lit(0))
-    write_clustered(v, path, z_value(days, text_prefix_number(F.col("vin_prefix"))), 16)
+    write_clustered(v, path, z_value(range_number(v, "camp_status_date"), range_number(v, "vin_prefix")), 16)
     back = spark.read.parquet(path)
     stats = back.groupBy(F.input_file_name().alias("f")).agg(
         F.min("camp_status_date").alias("lo"), F.max("camp_status_date").alias("hi"),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetload.operators.joins import salted_join, skew_safe_join
-from fleetload.operators.layout import rebalance
+from fleetload.operators.layout import range_number, rebalance, write_clustered, z_value
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +52,22 @@ def test_rebalance_gives_the_asked_number_of_partitions(tables):
     sizes = rebalance(big.coalesce(1), 8).groupBy(F.spark_partition_id()).count().agg(F.min("count"), F.count("*")).first()
     assert sizes[0] > 400 and sizes[1] == 8
     assert "Exchange" not in rebalance(big, 2)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clustered_files_separate_values_with_a_common_beginning(spark, tmp_path):
+    rows = spark.range(4096).select(F.concat(F.lit("SAMEBEGIN"), F.lpad((F.col("id") % 64).cast("string"), 3, "0")).alias("a"),
+                                    (F.col("id") / 64).cast("int").alias("b"))
+    rows = rows.union(spark.createDataFrame([(None, None)], "a string, b int"))
+    numbers = rows.select(range_number(rows, "a", 8).alias("n"), "a").groupBy("n").agg(F.count("*").alias("rows"), F.min("a"), F.max("a")).orderBy("n").collect()
+    assert numbers[0][:2] == (0, 1) and 6 <= len(numbers) <= 9
+    assert all(x[3] < y[2] for x, y in zip(numbers[1:], numbers[2:]))
+    path = str(tmp_path / "clustered")
+    write_clustered(rows, path, z_value(range_number(rows, "a", 16), range_number(rows, "b", 16)), 16)
+    files = spark.read.parquet(path).groupBy(F.col("_metadata.file_name")).agg(
+        F.count_distinct("a").alias("a"), F.count_distinct("b").alias("b"), F.count("*").alias("n")).collect()
+    assert sum(f.n for f in files) == 4097 and sum(f.a for f in files) / len(files) < 40 and sum(f.b for f in files) / len(files) < 40
+
+
+def test_ranges_of_an_empty_column(spark):
+    none = spark.createDataFrame([(None,)], "a string")
+    assert none.select(range_number(none, "a")).first()[0] == 0
