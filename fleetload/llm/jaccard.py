@@ -8,7 +8,8 @@ The join therefore works from the outside in:
    then do without its most common parts, such as those from a notice that many documents carry, and linked sets
    still have one in common. Documents that share a part are one region; one of them is its pivot.
 2. A region beyond a size limit is cut into rings by the distance to its pivot. By the triangle inequality, linked
-   documents lie in the same or in neighbouring rings. Rings are dealt into slices, and slices meet in pairs.
+   documents lie in the same or in neighbouring rings. The innermost ring is what the pivot itself links to, so its
+   documents need not meet each other. Other rings are dealt into slices, and slices meet in pairs.
 3. Sets that meet are compared exactly. Connected components of the links give the groups.
 """
 
@@ -22,8 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetload.llm.components import connected_components
-from fleetload.llm.tables import staged, whole_groups
+from fleetload.llm.tables import sliced, staged, whole_groups
 from fleetload.llm.words import column_words, mix, shingles
+from fleetload.operators.joins import checked_broadcast
 from fleetload.session import ship_package
 
 #: Sets of a region, or of a slice, that are compared in one go.
@@ -31,8 +33,8 @@ REGION_LIMIT = 512
 
 
 def set_keys(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
-    """Each batch with the shingle sets of its texts and a 64-bit key of each set."""
-    for batch in batches:
+    """Small batches of the rows with the shingle sets of their texts and a 64-bit key of each set."""
+    for batch in sliced(batches):
         words, at = column_words(batch["text"])
         sets = [shingles(words[a:b], k) for a, b in zip(at[:-1], at[1:], strict=True)]
         keys = np.array([mix(x).sum(dtype=np.uint64) if len(x) else 0 for x in sets], dtype=np.uint64)
@@ -106,6 +108,11 @@ def region_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of ``doc_id`` and ``text`` that tells rows apart where ids recur with other texts."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked, directly or through others, by enough common word runs.
 
@@ -113,18 +120,23 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     union. Texts with fewer words have one run, the whole text. Returns one row per row of ``docs``: ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest ``doc_id`` of the group. Null and blank texts have no runs
     and are groups of their own. Rows without ``doc_id`` can link others.
+
+    Where ids recur with other texts, ``row_key``, the :func:`row_key` of the row, and ``group_key`` tell rows and
+    groups apart. The latter is null for texts without runs.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select("doc_id", "text")
+    named = docs.select("doc_id", "text", row_key(docs).alias("row_key"))
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets, key in set_keys(batches, words):
             sizes = np.array(list(map(len, sets)), dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(sizes), pa.array(key)], ["doc_id", "n_shingles", "node"])
+                [batch["doc_id"].cast(pa.int64()), batch["row_key"], pa.array(sizes), pa.array(key)],
+                ["doc_id", "row_key", "n_shingles", "node"])
 
-    nodes = staged(texts.mapInArrow(keys, "doc_id long, n_shingles long, node long"), "shingle-sets")
+    nodes = staged(named.mapInArrow(keys, "doc_id long, row_key long, n_shingles long, node long"), "shingle-sets")
 
     def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds, seen = size_classes(percent, 1 << 40), np.zeros(0, np.int64)
@@ -164,6 +176,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     members = staged(members, "region-members")
     sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot"))
     members = members.join(sizes.where("n > 1"), "region").select("doc_id", "node", "n", F.col("pivot").alias("region"))
+    members = checked_broadcast(staged(members, "region-pivots"))  # its size is known now, and texts can mostly stay in place
 
     def read_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets, key in set_keys(batches, words):
@@ -193,10 +206,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     ids = ids.join(groups, ids.node == groups.id, "left").withColumn("component", F.coalesce("component", "node"))
     ids = staged(ids.select("node", "doc_id", "component"), "set-groups")
     least = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    ids = staged(ids.join(least, "component").select("node", "component_id"), "set-components")
+    ids = staged(ids.join(least, "component").select("node", "component_id", "component"), "set-components")
     return nodes.join(ids, "node", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        "row_key", F.col("component").alias("group_key"))
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
@@ -209,8 +223,11 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     common = F.size(F.array_intersect("shingles", "pivot"))
     distance = 1 - common / (F.size("shingles") + F.size("pivot") - common)
     width = (100 - percent) / 100 + 1e-9
-    placed = sets.join(pivots, "region").select("region", "node", F.floor(distance / width).alias("ring")).distinct()
+    linked = 100 * common >= percent * (F.size("shingles") + F.size("pivot") - common)
+    ring = F.when(linked, F.lit(0)).otherwise(F.greatest(F.floor(distance / width), F.lit(1)))
+    placed = sets.join(pivots, "region").select("region", "node", ring.cast("long").alias("ring")).distinct()
     placed = staged(placed, "rings")
+    inner = placed.where("ring = 0 and node != region").select(F.col("region").alias("a"), F.col("node").alias("b"))
     rings = placed.groupBy("region", "ring").agg(F.ceil(F.count(F.lit(1)) / REGION_LIMIT).alias("slices"))
     order = Window.partitionBy("region").orderBy("ring")
     near = [F.when(F.lag("ring").over(order) == F.col("ring") - 1, F.lag("slices").over(order)),
@@ -226,7 +243,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         return F.transform(places, lambda x: F.xxhash64("region", F.least("place", x), F.greatest("place", x)))
 
     empty = F.array().cast("array<long>")
-    meetings = F.concat(*[F.coalesce(partners(c, s), empty) for c, s in (("slices", 0), ("below", -1), ("above", 1))])
+    own = F.when(F.col("ring") > 0, partners("slices", 0))
+    meetings = F.concat(*[F.coalesce(x, empty) for x in (own, partners("below", -1), partners("above", 1))])
     placed = placed.select("node", F.explode(meetings).alias("meeting"))
     meeting = meeting.union(sets.join(placed, "node").select("meeting", "node", "shingles"))
 
@@ -245,4 +263,5 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
                 b.append(one[hung])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
-    return meeting.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a long, b long")
+    links = meeting.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a long, b long")
+    return links.union(inner)

@@ -54,7 +54,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 of 100 runs of four words."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), words=4, percent=85)
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), words=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,14 @@ def _remove_staged() -> None:
         folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def sliced(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, so that what is derived from one batch stays small."""
+    for batch in batches:
+        step = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for low in range(0, batch.num_rows, step):
+            yield batch.slice(low, step)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Turn batches sorted by an integer key into tables that never split a key's rows."""
     held: list[pa.RecordBatch] = []

@@ -269,3 +269,24 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
 
 def test_column_of_blanks_has_no_words():
     assert len(word_hashes(None)) == len(word_hashes(" \n")) == 0 and pa.array([None]).null_count == 1
+
+
+def test_pipeline_judges_rows_not_ids(spark, tmp_path):
+    """Ids that recur with another text, repeated rows, rows without id, and extra columns with clashing names."""
+    import corpus_pipeline
+
+    a, b, c = (words(90, s) for s in (60, 61, 62))
+    rows = [(1, a), (1, b), (1, [*b, "more"]), (2, c), (2, c), (3, [*a, "end"]), (None, [*c, "end"]), (None, words(70, 63)), (4, [])]
+    docs = spark.createDataFrame([(i, " ".join(t), "EN", "s", len(t), "own", "x", 5) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars int, language string, digest string, row_key int")
+    known = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert known.columns == docs.columns
+    assert sorted(r.text for r in known.collect()) == sorted(" ".join(t) for _, t in rows if t)
+    assert {(r.lang, r.language, r.digest, r.row_key) for r in known.collect()} == {("en", "own", "x", 5)}
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    texts = sorted((r.doc_id or 0, r.text) for r in kept.collect())
+    assert [x for x in texts if x[0] != 1] == [(0, " ".join(words(70, 63))), (2, " ".join(c)), (4, "")]
+    assert len(texts) == 5 and (1, " ".join(a)) in texts  # one of both near copies under id 1 stays as well
+    for _, stage in corpus_pipeline.STAGES:
+        assert not stage(spark, docs.limit(0), str(tmp_path)).collect()
