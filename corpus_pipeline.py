@@ -9,33 +9,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetload.llm.jaccard import near_duplicate_groups
+from fleetload.llm.jaccard import near_duplicate_groups, row_key
 from fleetload.llm.language import identify_languages
 from fleetload.llm.packing import pack_documents
 from fleetload.llm.passages import repeated_passages, without_passages
 from fleetload.llm.queries import tokenizer_file
 from fleetload.llm.tables import staged
+from fleetload.operators.joins import checked_broadcast
 from fleetload.session import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told; ``lang`` becomes the language found."""
-    digest = F.xxhash64("doc_id", "text", "lang", "source")
-    rows = docs.select(digest.alias("digest"), "text", F.lower("lang").alias("declared"),
+    """Drop documents whose language cannot be told; ``lang`` becomes the language found.
+
+    Null texts and those without letters go. Repeated rows and extra columns of any name stay as they are.
+    """
+    digest = F.xxhash64(*[docs[x] for x in ("doc_id", "text", "lang", "source")])
+    rows = docs.select(digest.alias("digest"), "text", F.col("lang").alias("named"), F.lower("lang").alias("declared"),
                        F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"))
     found = identify_languages(rows, docs.select("text", F.lower("lang").alias("language")))
-    found = staged(found.where("accepted").groupBy("digest").agg(F.first("language").alias("language")), "languages")
-    kept = docs.withColumn("digest", digest).join(found, "digest")
-    return kept.select(*[F.col("language" if c == "lang" else c).alias(c) for c in docs.columns])
+    # most documents are in the language they name, so only the others are looked up
+    changed = found.where("not accepted or not named <=> language").groupBy("digest").agg(
+        F.first("accepted").alias("accepted"), F.first("language").alias("language"))
+    changed = checked_broadcast(staged(changed, "languages"))
+    kept = docs.join(changed, digest == changed["digest"], "left").where(F.coalesce(changed["accepted"], F.lit(True)))
+    return kept.select(*[F.coalesce(changed["language"], docs[c]).alias(c) if c == "lang" else docs[c] for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document, by id, of each group that shares four fifths of its five-word runs."""
-    groups = near_duplicate_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(staged(others, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
-    with_id = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return with_id.unionByName(kept.where("doc_id is null"))
+    """Keep the first document, by id, of each group that shares four fifths of its five-word runs.
+
+    Rows are judged by id and text, so different texts under one ``doc_id`` all stay. Of repeated rows one stays, and
+    rows without ``doc_id`` come last in their group. Blank texts are in no group and stay.
+    """
+    groups = near_duplicate_groups(docs).where("group_key is not null")
+    rows = staged(groups.groupBy("group_key", "row_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")), "grouped-rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = rows.groupBy("group_key").agg(F.min_by("row_key", order).alias("first"), F.sum("n").alias("all")).where("all > 1")
+    copies = rows.join(first, "group_key").select("row_key", (F.col("row_key") == F.col("first")).alias("stays"), "n")
+    copies = staged(copies.where("not stays or n > 1"), "near-duplicates")
+
+    key = row_key(docs)
+    others = checked_broadcast(copies.select("row_key"))
+    kept = docs.join(others, key == others["row_key"], "left_anti")
+    repeated = checked_broadcast(copies.where("stays").select("row_key"))
+    once = docs.join(repeated, key == repeated["row_key"]).select(
+        repeated["row_key"].alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return kept.union(once.groupBy("key").agg(F.first("row").alias("row")).select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
