@@ -1,13 +1,14 @@
 """An interpolated word n-gram model, learned from a text collection and used to score it.
 
-Every training token counts: words, word pairs and triples all keep exact counts, however rare. Their
+Every training token counts: words, word pairs and triples are all counted, however rare. Pairs and triples go by
+hashes that grow with the collection; about one in 500,000 has the hash of another and shares its count. Their
 maximum-likelihood estimates are mixed with the smoothed word frequency by weights that depend on how often the
 context was seen. Expectation maximisation finds the weights on counts from which each document in turn is held out,
 so that a pair that only one document uses earns no trust.
 
 The counts grow with the collection, so no task holds them all. Documents are dealt into chunks, and each chunk asks
 for the counts of its own distinct words, pairs and triples. The questions are dealt by key, in packed blocks, and a
-frequent key is asked for once by each chunk, not once for each occurrence.
+frequent key is asked for once by each chunk, not once for each occurrence. Texts and blocks travel compressed.
 """
 
 from __future__ import annotations
@@ -16,19 +17,22 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetload.llm.tables import staged
+from fleetload.llm.tables import sliced, staged
 from fleetload.llm.words import column_words, mix
 from fleetload.session import ship_package
 
 #: Stands for the end of a text; as a context, for its beginning.
 END = np.uint64(0x5E4D0F7E47000001)
 #: Bytes of text in a chunk, and for each block of keys that is counted in one go.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 6 << 20
 BLOCK_BYTES = 1 << 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of a pair's or triple's hash beyond those of the collection's size in bytes.
+SPARE_BITS = 16
 _STEPS = 4  # histogram steps for each doubling of an estimate
 
 
@@ -39,27 +43,27 @@ def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """64-bit values, all first bytes first: the high bytes of small values then compress to nothing."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values, compressed with all first bytes first: the high bytes of small values then take no space."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def _grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct keys of a chunk, the number of each token's word, pair and triple, and where texts start.
+def _grams(texts: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct words of a chunk, its pairs and triples as hashes of so many bits, and where texts start.
 
-    Keys of words are odd, those of pairs and triples even.
+    Before the last come the numbers of each token's word, pair and triple; those of pairs and triples follow the words'.
     """
-    tokens, at = tokens_of(texts["text"].combine_chunks())
+    tokens, at = tokens_of(pa.array(map(zstandard.decompress, texts["packed"].to_pylist()), pa.large_binary()))
     one = np.r_[END, tokens[:-1]]  # the end of a text stands before the next
     two = np.r_[END, one[:-1]]
     two[at[:-1]] = 0  # no context beyond a text's beginning
-    odd = np.uint64(1)
-    pair, triple = mix(one * _BASE + tokens), mix((two * _BASE + one) * _BASE + tokens)
-    keys, number = np.unique(np.concatenate([tokens | odd, pair & ~odd, triple & ~odd]), return_inverse=True)
-    return keys, number.reshape(3, -1), at
+    words, of_word = np.unique(tokens, return_inverse=True)
+    grams = np.concatenate([mix(one * _BASE + tokens), mix((two * _BASE + one) * _BASE + tokens)])
+    grams, of_gram = np.unique(grams >> np.uint64(64 - bits), return_inverse=True)
+    return words, grams, np.concatenate([of_word, of_gram + len(words)]).reshape(3, -1), at
 
 
 def _log_steps(values: np.ndarray) -> np.ndarray:
@@ -115,15 +119,30 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     ship_package(spark)
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     chunks, blocks = size // CHUNK_BYTES + 1, size // BLOCK_BYTES + 1
+    word_blocks, bits = blocks // 8 + 1, min(64, SPARE_BITS + max(12, int(size).bit_length()))
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text",
                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"))
 
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            texts = [zstandard.compress(x or b"", 1) for x in batch["text"].cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].cast(pa.int64()), batch["held_out"], batch["chunk"], pa.array(texts, pa.binary())],
+                ["doc_id", "held_out", "chunk", "packed"])
+
+    docs = docs.mapInArrow(pack, "doc_id long, held_out boolean, chunk long, packed binary")
+
+    def block_of(keys: np.ndarray, width: int, n: int) -> np.ndarray:
+        """Which of ``n`` equal ranges of all keys of ``width`` bits each key is in; rising, as keys are sorted."""
+        return ((keys >> np.uint64(width - 32)) * np.uint64(n)) >> np.uint64(32)
+
     def ask(texts: pa.Table) -> pa.Table:
         """The distinct keys of a chunk and how often its training texts have them, a row for each block."""
-        keys, number, at = _grams(texts)
+        words, grams, number, at = _grams(texts, bits)
+        keys = np.concatenate([words, grams])
         training = np.repeat(~texts["held_out"].to_numpy(), np.diff(at))
         n = np.bincount(number[:, training].ravel(), minlength=len(keys))
-        block = ((keys >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)  # rising, as the keys are sorted
+        block = np.concatenate([block_of(words, 64, word_blocks), block_of(grams, bits, blocks) + np.uint64(word_blocks)])
         cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True])
         spans = list(zip(cuts[:-1], cuts[1:], strict=True))
         return pa.table({
@@ -139,7 +158,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         keys, number = np.unique(np.concatenate(keys), return_inverse=True)
         n = np.concatenate([_unpacked(x) for x in asked["n"].to_pylist()])
         total = np.bincount(number, n).astype(np.int64)
-        words = total[keys & np.uint64(1) == 1]
+        words = total if asked["block"][0].as_py() < word_blocks else total[:0]
         rest = [0] * (asked.num_rows - 1)
         return pa.table({
             "chunk": asked["chunk"], "block": asked["block"],
@@ -152,7 +171,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
         For the weights, each training token is judged by the counts of all other texts.
         """
-        _, number, at = _grams(texts)
+        _, _, number, at = _grams(texts, bits)
         answers = answers.sort_by("block")
         counts = np.concatenate([_unpacked(x) for x in answers["total"].to_pylist()]).astype(np.int64)[number]
         text = np.repeat(np.arange(len(at) - 1), np.diff(at))
@@ -179,7 +198,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     counted = docs.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         count, "doc_id long, held_out boolean, word array<long>, pair array<long>, triple array<long>, "
                "events array<long>, n array<long>, tokens long, vocabulary long")
-    counted = staged(counted, "token-counts")
+    counted = staged(counted, "token-counts", compression="zstd")
 
     sums = counted.where("events is not null")
     tokens, vocabulary = sums.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in ("tokens", "vocabulary")]).first()

@@ -15,7 +15,7 @@ from fleetload.session import new_work_path
 _STAGED: list[tuple[SparkSession, str]] = []
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
 
     Later steps then start from files that survive lost executors, are computed once, and tell Spark their size.
@@ -23,7 +23,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_path(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     if not _STAGED:
         atexit.register(_remove_staged)
     _STAGED.append((spark, path))
