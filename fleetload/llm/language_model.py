@@ -119,7 +119,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     ship_package(spark)
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     chunks, blocks = size // CHUNK_BYTES + 1, size // BLOCK_BYTES + 1
-    word_blocks, bits = blocks // 8 + 1, min(64, SPARE_BITS + max(12, int(size).bit_length()))
+    word_blocks, bits = blocks // 8 + 1, min(64, SPARE_BITS + max(16, int(size).bit_length()))
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text",
                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"))
 
