@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from fleetload.session import ship_package
 CHUNK_BYTES = 1 << 21
 #: Words encoded, links listed and distinct words of documents expanded at a time.
 SLICE, LINKS, WORDS = 20_000, 1 << 20, 1 << 18
+#: Pairs of a chunk in a batch of rows.
+PAIRS = 10_000
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 #: Texts in which some blank is not between two visible characters.
 _OTHER_BLANKS = r"^ | $| [\s\x{85}\x{1c}-\x{1f}\p{Z}]"
@@ -88,12 +91,12 @@ def _within(sizes: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers below 2**32, all first bytes first, so that the high bytes of small ones compress to nothing."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Numbers below 2**32, compressed with all first bytes first: the high bytes of small ones then take no space."""
+    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
 class Aligner:
@@ -170,7 +173,10 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def aligned_chunk(aligner: Aligner, docs: pa.Table, with_groups: bool) -> dict:
-    """Everything about the documents of a chunk but the counts over all documents, as the columns of one row."""
+    """Everything about the documents of a chunk but the counts over all documents.
+
+    ``keys`` are its distinct pairs and ``held`` how many of its documents have them; the rest are the columns of one row.
+    """
     texts = docs["text"].combine_chunks().cast(pa.large_string()).fill_null("")
     if pc.any(pc.match_substring_regex(texts, _OTHER_BLANKS)).as_py():
         lists = pa.array([_CUT.split(x) for x in texts.to_pylist()], pa.large_list(pa.large_string()))
@@ -208,7 +214,22 @@ def aligned_chunk(aligner: Aligner, docs: pa.Table, with_groups: bool) -> dict:
         "groups_sha256": digests, "groups": groups,
         "words": _packed(np.diff(ordered - doc * len(words), prepend=0) % 2**32),
         "sizes": _packed(sizes), "pair": _packed(found["pair"]), "times": _packed(found["times"]),
-        "keys": found["keys"].tolist(), "held": held.tolist()}
+        "keys": found["keys"], "held": held}
+
+
+def chunk_rows(number: int, chunk: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A chunk from :func:`aligned_chunk` as one row for its documents, then one for each pair.
+
+    Parquet files are written and read by thousands of rows at a time, so a row must not hold all pairs of a chunk, and
+    the rows of several chunks must not follow each other closely.
+    """
+    keys, held = chunk["keys"], chunk["held"]
+    yield pa.RecordBatch.from_pylist([chunk | {"chunk": number, "keys": None, "held": None}], schema)
+    for low in range(0, len(keys), PAIRS):
+        own = {"keys": pa.array(keys[low : low + PAIRS]), "held": pa.array(held[low : low + PAIRS])}
+        n = len(own["keys"])
+        own["chunk"] = pa.array(np.full(n, number))
+        yield pa.RecordBatch.from_arrays([own[x.name] if x.name in own else pa.nulls(n, x.type) for x in schema], schema=schema)
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -233,7 +254,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _CHUNK = ("chunk long, doc_id array<long>, n_words array<long>, " + "".join(f"{x} array<long>, " for x in _COUNTS)
           + "groups_sha256 array<string>, groups array<string>, words binary, sizes binary, pair binary, times binary, "
-            "keys array<long>, held array<long>")
+            "keys long, held long")
 
 
 def align_tokenizers(docs: DataFrame, definition: str, model: bytes, with_groups: bool = False) -> DataFrame:
@@ -258,15 +279,14 @@ def align_tokenizers(docs: DataFrame, definition: str, model: bytes, with_groups
         aligner = None
         for number, chunk in enumerate(_chunks(batches)):
             aligner = aligner or Aligner(*shared.value)
-            row = {"chunk": (TaskContext.get().partitionId() << 32) + number} | aligned_chunk(aligner, chunk, with_groups)
-            yield pa.RecordBatch.from_pylist([row], schema)
+            yield from chunk_rows((TaskContext.get().partitionId() << 32) + number, aligned_chunk(aligner, chunk, with_groups), schema)
 
     listed, text = pa.list_(pa.int64()), pa.list_(pa.string())
-    kinds = {"chunk": pa.int64(), "groups_sha256": text, "groups": text, **dict.fromkeys(("words", "sizes", "pair", "times"), pa.binary())}
+    kinds = {**dict.fromkeys(("chunk", "keys", "held"), pa.int64()), "groups_sha256": text, "groups": text, **dict.fromkeys(("words", "sizes", "pair", "times"), pa.binary())}
     schema = pa.schema([(x, kinds.get(x, listed)) for x in fields])
     chunks = staged(docs.select("doc_id", "text").mapInArrow(align, _CHUNK), "aligned-chunks")
 
-    asked = chunks.select("chunk", F.explode(F.arrays_zip("keys", "held")).alias("x")).select("chunk", "x.keys", "x.held")
+    asked = chunks.where("keys is not null").select("chunk", "keys", "held")
     totals = staged(asked.groupBy("keys").agg(F.sum("held").alias("n")), "pair-counts")
     other_ids = sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size()
     totals = totals.withColumn("a", F.expr(f"keys div {other_ids}"))
@@ -287,6 +307,6 @@ def align_tokenizers(docs: DataFrame, definition: str, model: bytes, with_groups
                          **of_docs, "groups_sha256": pa.array(row["groups_sha256"], pa.string()),
                          **({"groups": pa.array(row["groups"], pa.string())} if with_groups else {})})
 
-    return chunks.drop("keys", "held").groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(
+    return chunks.where("keys is null").drop("keys", "held").groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(
         score, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
                + (", groups string" if with_groups else ""))

@@ -30,6 +30,8 @@ END = np.uint64(0x5E4D0F7E47000001)
 #: Bytes of text in a chunk, and for each block of keys that is counted in one go.
 CHUNK_BYTES = 6 << 20
 BLOCK_BYTES = 1 << 22
+#: Tokens whose counts are unpacked and scored at a time.
+SCORED = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of a pair's or triple's hash beyond those of the collection's size in bytes.
 SPARE_BITS = 16
@@ -51,6 +53,15 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
+def _by_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SCORED`` tokens, or of one longer text."""
+    for batch in batches:
+        block = np.cumsum(batch["n_tokens"].to_numpy()) // SCORED
+        cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True]) if len(block) else block
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            yield batch.slice(low, high - low)
+
+
 def _grams(texts: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct words of a chunk, its pairs and triples as hashes of so many bits, and where texts start.
 
@@ -175,20 +186,22 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         answers = answers.sort_by("block")
         counts = np.concatenate([_unpacked(x) for x in answers["total"].to_pylist()]).astype(np.int64)[number]
         text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-        _, same, n = np.unique(text * (number.max() + 1) + number, return_inverse=True, return_counts=True)
-        others = counts - n[same.reshape(number.shape)]
+        others = counts.copy()
+        for kind in (slice(0, 1), slice(1, 3)):  # words, then pairs and triples
+            _, same, n = np.unique(text * (number.max() + 1) + number[kind], return_inverse=True, return_counts=True)
+            others[kind] -= n[same.reshape(-1, len(text))]
+        del number, same
         training = np.repeat(~texts["held_out"].to_numpy(), np.diff(at))
         kind, two, three = _features(*np.maximum(others, 0), at)
         events, n = np.unique(((kind << 20) + (_log_steps(two) << 10) + _log_steps(three))[training], return_counts=True)
-        ends = np.r_[at, at[-1]].astype(np.int32)
-        lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in counts]
+        packed = [_packed(counts[:, low:high].ravel()) for low, high in zip(at[:-1], at[1:], strict=True)]
         none = pa.nulls(len(at) - 1, pa.list_(pa.int64()))
         last = [pa.array([x], pa.list_(pa.int64())) for x in (events, n)]
         sums = [pa.array([0] * (len(at) - 1) + [sum(answers[x].to_pylist())], pa.int64()) for x in ("tokens", "vocabulary")]
         return pa.table({
             "doc_id": pa.concat_arrays([texts["doc_id"].combine_chunks().cast(pa.int64()), pa.nulls(1, pa.int64())]),
             "held_out": pa.concat_arrays([texts["held_out"].combine_chunks(), pa.nulls(1, pa.bool_())]),
-            "word": lists[0], "pair": lists[1], "triple": lists[2],
+            "n_tokens": pa.array([*np.diff(at).tolist(), None], pa.int64()), "counts": pa.array([*packed, None], pa.binary()),
             "events": pa.concat_arrays([none, last[0]]), "n": pa.concat_arrays([none, last[1]]),
             "tokens": sums[0], "vocabulary": sums[1]})
 
@@ -196,7 +209,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     answers = asked.groupBy("block").applyInArrow(
         answer, "chunk long, block long, total binary, tokens long, vocabulary long")
     counted = docs.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        count, "doc_id long, held_out boolean, word array<long>, pair array<long>, triple array<long>, "
+        count, "doc_id long, held_out boolean, n_tokens long, counts binary, "
                "events array<long>, n array<long>, tokens long, vocabulary long")
     counted = staged(counted, "token-counts", compression="zstd")
 
@@ -210,19 +223,18 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     weights = mixture_weights(key >> 20, two, three, n)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            at = batch["word"].offsets.to_numpy()
-            word, pair, triple = (batch[x].flatten().to_numpy() for x in ("word", "pair", "triple"))
-            at = at - at[0]
+        for batch in _by_tokens(batches):
+            at = np.r_[0, np.cumsum(batch["n_tokens"].to_numpy())]
+            word, pair, triple = np.concatenate([_unpacked(x).reshape(3, -1) for x in batch["counts"].to_pylist()], axis=1).astype(np.int64)
             kind, two, three = _features(word, pair, triple, at)
             w = weights[kind]
             gain = np.log10(w[:, 0] + total * (w[:, 1] * two + w[:, 2] * three))
             known, base, gain = (np.add.reduceat(x, at[:-1]) for x in ((word > 0).astype(np.int64), np.log10((word + 1) / total), gain))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], pa.array(np.diff(at).astype(np.int64)), pa.array(known),
+                [batch["doc_id"], batch["held_out"], batch["n_tokens"], pa.array(known),
                  pa.array(np.full(len(known), tokens)), pa.array(base), pa.array(base + gain)],
                 ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return counted.where("events is null").select("doc_id", "held_out", "word", "pair", "triple").mapInArrow(
+    return counted.where("events is null").select("doc_id", "held_out", "n_tokens", "counts").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
                "score double")

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetload.llm.tables import staged, whole_groups
+from fleetload.llm.tables import sliced, staged, whole_groups
 from fleetload.llm.words import column_words, run_hashes
 from fleetload.session import ship_package
 
@@ -135,7 +135,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, k: int = 6, window
     ship_package(docs.sparkSession)
 
     def seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             words, at = column_words(batch["text"])
             codes = (words >> np.uint64(56)).astype(np.uint8)
             columns: list[list] = [[], [], [], [], []]
@@ -236,7 +236,6 @@ def without_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
     by_doc = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("_cuts"))
     by_doc = staged(by_doc.withColumnRenamed("doc_id", "_doc_id"), "passages")
 
-    @F.udf("string")
     def cut(text: str | None, cuts: list | None) -> str | None:
         if text is None or not cuts:
             return text
@@ -248,8 +247,11 @@ def without_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 low = edges[end - 1][1]
         return "".join([*kept, text[low:]])
 
+    # Spark repeats a deterministic function for each use of its result, later filters included
+    cut_once = F.udf(cut, "string").asNondeterministic()
     joined = docs.join(by_doc, docs["doc_id"] == by_doc["_doc_id"], "left")
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(cut("text", "_cuts"))
+    joined = joined.select("*", cut_once(F.when(F.col("_cuts").isNotNull(), docs["text"]), "_cuts").alias("_cut_text"))
+    text = F.when(F.col("_cuts").isNull(), docs["text"]).otherwise(F.col("_cut_text"))
     changed = {"text": text}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from fleetload.llm import alignment
 from fleetload.llm.alignment import align_tokenizers, common_ends
 from fleetload.llm.queries import tokenizer_file
+from fleetload.llm.tables import staged
 from fleetload.session import read_table
 
 TEXTS = ["The cat sat.", "The cat sat.", None, "", " ", "  two  blanks ", "a\tb\n c\r\n", "don't <s>stop</s> <|endoftext|>", "a▁b", "naïve Ünïcode 日本語 😀 x",
@@ -73,6 +74,15 @@ def test_documents(spark, data_root):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_each_pair_of_a_chunk_is_a_row(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(alignment, "staged", lambda *x: tables.append(staged(*x)) or tables[-1])
+    table = spark.createDataFrame([(i, text) for i, text in enumerate(TEXTS)], "doc_id long, text string").coalesce(1)
+    align_tokenizers(table, tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))
+    chunks, pairs = tables
+    assert chunks.count() == pairs.count() + 1 > 50
+
+
 def test_without_rows_or_tokens(spark):
     files = tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
     table = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")

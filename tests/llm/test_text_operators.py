@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fleetload.llm import language_model
 from fleetload.llm.byte_bpe import ByteBpe, encode_documents, ranks_of_lines, text_parts
 from fleetload.llm.jaccard import near_duplicate_groups
 from fleetload.llm.language import identify_languages
@@ -24,6 +25,7 @@ from fleetload.llm.passages import chain_matches, repeated_passages, without_pas
 from fleetload.llm.queries import tokenizer_file
 from fleetload.llm.shards import interleaved_shards
 from fleetload.llm.sketches import edited_fingerprints
+from fleetload.llm.tables import staged
 from fleetload.llm.words import word_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, `row` int, component string"
@@ -176,6 +178,14 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert plain(text[1]) == own[1] and plain(text[3]) == own[3]
 
 
+def test_passages_are_cut_once_for_all_uses_of_a_text(spark):
+    docs = spark.createDataFrame([(1, "a b c d", 7)], "doc_id long, text string, n_chars int")
+    spans = spark.createDataFrame([(1, 1, 3)], "doc_id long, start_word long, end_word long")
+    found = without_passages(docs, spans).where(F.col("text").rlike(r"\S"))
+    assert [tuple(x) for x in found.collect()] == [(1, "a  d", 4)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("BatchEvalPython") == 1
+
+
 def test_chains_keep_order_in_both_texts():
     chains = chain_matches([0, 10, 20, 30], [100, 110, 5, 130], 6, 0.05)
     assert sorted(map(tuple, chains)) == [(0, 1, 3), (2,)]
@@ -231,6 +241,14 @@ def test_rare_pairs_and_triples_count(spark):
     assert ordered.score > ordered.base_score + 1000 and ordered.score > mixed.score + 1000
 
 
+def test_counts_of_tokens_stay_small(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(language_model, "staged", lambda *x, **y: tables.append(staged(*x, **y)) or tables[-1])
+    texts = ["one two three four " * 5000, "five six " * 5000]
+    assert [r.n_tokens for r in score_documents(make(spark, texts), F.lit(False)).orderBy("n_tokens").collect()] == [10001, 20001]
+    assert tables[0].toArrow().nbytes < 3 * 30002
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "uvwxy", "cc": "klmno"}
     draw = random.Random(40)
