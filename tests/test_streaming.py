@@ -3,7 +3,7 @@
 import pytest
 
 from fleetload.sources import audit
-from fleetload.streaming.files import record_batches
+from fleetload.streaming.files import drain, read_status_files, record_batches
 
 
 def test_repeated_batches_are_written_once(spark, tmp_path):
@@ -29,3 +29,16 @@ def test_repeated_batches_are_written_once(spark, tmp_path):
     record_batches(*run[:4], str(tmp_path / "second-checkpoint"), log)
     assert spark.read.parquet(table).count() == 6
     assert audit.read_audit(spark, log, audit.BATCH_AUDIT_SCHEMA).count() == 3
+
+
+def test_landed_files_are_listed_in_few_tasks(spark, tmp_path):
+    landing, most = tmp_path / "landing", 4 * spark.sparkContext.defaultParallelism
+    landing.mkdir()
+    for i in range(max(40, 2 * most)):  # messages made up for the test
+        (landing / f"{i}.json").write_text('{"event_id": 1, "vin": "V", "status": "OPENED"}\n')
+    query = drain(read_status_files(spark, f"{landing}/*.json"), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    assert spark.read.parquet(str(tmp_path / "table")).count() == max(40, 2 * most)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(x) for x in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [tracker.getStageInfo(x).numTasks for job in jobs for x in job.stageIds]
+    assert len(tasks) > 1 and max(tasks) <= most
