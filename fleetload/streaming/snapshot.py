@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetload.functions.events import repair_events
 from fleetload.operators.joins import checked_broadcast
 from fleetload.sources import snapshots
+from fleetload.streaming.files import few_listing_tasks
 
 #: Campaign status that each event status stands for; events with another status change nothing.
 STATUS_OF_EVENT = {"OPENED": "00", "PARTS_ORDERED": "10", "REPAIRED": "20", "CLOSED": "30"}
@@ -66,7 +67,7 @@ def follow_events(spark: SparkSession, pattern: str, base: str, checkpoint: str,
         winners = winning_events(batch.withColumnRenamed("value", "body"))
         snapshots.commit_version(apply_events(snapshots.read_latest(own, base), winners), base)
 
-    query = lines.text(pattern).writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
-    query.awaitTermination()
+    with few_listing_tasks(spark):
+        stream = lines.text(pattern).writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+        stream.trigger(availableNow=True).start().awaitTermination()
     return snapshots.read_latest(spark, base).drop(APPLIED)
