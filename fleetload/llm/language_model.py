@@ -56,12 +56,26 @@ def _unpacked(data: bytes) -> np.ndarray:
 def _by_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SCORED`` tokens, or of one longer text."""
     for batch in batches:
-        block = np.cumsum(batch["n_tokens"].to_numpy()) // SCORED
-        cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True]) if len(block) else block
-        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        for low, high in _blocks(np.r_[0, np.cumsum(batch["n_tokens"].to_numpy())]):
             yield batch.slice(low, high - low)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and the number of each value among them; takes half the memory of ``np.unique``."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.r_[True, values[1:] != values[:-1]][: len(values)]
+    number = np.empty(len(values), dtype=np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    return values[new], number
+
+
+def _blocks(at: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last text of blocks of about ``SCORED`` tokens, or of one longer text; texts start at ``at``."""
+    cuts = np.flatnonzero(np.r_[True, np.diff(at[1:] // SCORED) > 0, True]) if len(at) > 1 else at[:0]
+    yield from zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)
+
+
 def _grams(texts: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct words of a chunk, its pairs and triples as hashes of so many bits, and where texts start.
 
@@ -71,10 +85,20 @@ def _grams(texts: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     one = np.r_[END, tokens[:-1]]  # the end of a text stands before the next
     two = np.r_[END, one[:-1]]
     two[at[:-1]] = 0  # no context beyond a text's beginning
-    words, of_word = np.unique(tokens, return_inverse=True)
-    grams = np.concatenate([mix(one * _BASE + tokens), mix((two * _BASE + one) * _BASE + tokens)])
-    grams, of_gram = np.unique(grams >> np.uint64(64 - bits), return_inverse=True)
-    return words, grams, np.concatenate([of_word, of_gram + len(words)]).reshape(3, -1), at
+    grams = np.empty((2, len(tokens)), dtype=np.uint64)
+    for low in range(0, len(tokens), SCORED):
+        some = slice(low, low + SCORED)
+        grams[0, some] = mix(one[some] * _BASE + tokens[some])
+        grams[1, some] = mix((two[some] * _BASE + one[some]) * _BASE + tokens[some])
+    del one, two
+    number = np.empty((3, len(tokens)), dtype=np.int32)
+    words, number[0] = distinct(tokens)
+    del tokens
+    grams >>= np.uint64(64 - bits)
+    grams, of_gram = distinct(grams.ravel())
+    number[1:] = of_gram.reshape(2, -1)
+    number[1:] += len(words)
+    return words, grams, number, at
 
 
 def _log_steps(values: np.ndarray) -> np.ndarray:
@@ -152,7 +176,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         words, grams, number, at = _grams(texts, bits)
         keys = np.concatenate([words, grams])
         training = np.repeat(~texts["held_out"].to_numpy(), np.diff(at))
-        n = np.bincount(number[:, training].ravel(), minlength=len(keys))
+        n = sum(np.bincount(x[training], minlength=len(keys)) for x in number)
         block = np.concatenate([block_of(words, 64, word_blocks), block_of(grams, bits, blocks) + np.uint64(word_blocks)])
         cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True])
         spans = list(zip(cuts[:-1], cuts[1:], strict=True))
@@ -184,17 +208,23 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         """
         _, _, number, at = _grams(texts, bits)
         answers = answers.sort_by("block")
-        counts = np.concatenate([_unpacked(x) for x in answers["total"].to_pylist()]).astype(np.int64)[number]
-        text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-        others = counts.copy()
-        for kind in (slice(0, 1), slice(1, 3)):  # words, then pairs and triples
-            _, same, n = np.unique(text * (number.max() + 1) + number[kind], return_inverse=True, return_counts=True)
-            others[kind] -= n[same.reshape(-1, len(text))]
-        del number, same
-        training = np.repeat(~texts["held_out"].to_numpy(), np.diff(at))
-        kind, two, three = _features(*np.maximum(others, 0), at)
-        events, n = np.unique(((kind << 20) + (_log_steps(two) << 10) + _log_steps(three))[training], return_counts=True)
-        packed = [_packed(counts[:, low:high].ravel()) for low, high in zip(at[:-1], at[1:], strict=True)]
+        totals = np.concatenate([_unpacked(x) for x in answers["total"].to_pylist()]).astype(np.int64)
+        held_out, packed, events, n = texts["held_out"].to_numpy(), [], [], []
+        for first, last in _blocks(at):
+            own, ends = number[:, at[first] : at[last]].astype(np.int64), at[first : last + 1] - at[first]
+            counts = totals[own]
+            packed += [_packed(counts[:, low:high].ravel()) for low, high in zip(ends[:-1], ends[1:], strict=True)]
+            own += np.repeat(np.arange(last - first), np.diff(ends)) * len(totals)
+            for kind in (slice(0, 1), slice(1, 3)):  # words, then pairs and triples
+                _, same, times = np.unique(own[kind], return_inverse=True, return_counts=True)
+                counts[kind] -= times[same.reshape(-1, own.shape[1])]
+            kind, two, three = _features(*np.maximum(counts, 0), ends)
+            training = np.repeat(~held_out[first:last], np.diff(ends))
+            seen = np.unique(((kind << 20) + (_log_steps(two) << 10) + _log_steps(three))[training], return_counts=True)
+            events.append(seen[0])
+            n.append(seen[1])
+        events, same = np.unique(np.concatenate(events), return_inverse=True)
+        n = np.bincount(same, np.concatenate(n), len(events)).astype(np.int64)
         none = pa.nulls(len(at) - 1, pa.list_(pa.int64()))
         last = [pa.array([x], pa.list_(pa.int64())) for x in (events, n)]
         sums = [pa.array([0] * (len(at) - 1) + [sum(answers[x].to_pylist())], pa.int64()) for x in ("tokens", "vocabulary")]

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -308,3 +310,15 @@ def test_pipeline_judges_rows_not_ids(spark, tmp_path):
     assert len(texts) == 5 and (1, " ".join(a)) in texts  # one of both near copies under id 1 stays as well
     for _, stage in corpus_pipeline.STAGES:
         assert not stage(spark, docs.limit(0), str(tmp_path)).collect()
+
+
+def test_keys_of_a_chunk_take_little_memory():
+    draw = random.Random(5)
+    texts = [" ".join(str(draw.randrange(50_000)) for _ in range(2_000)) for _ in range(200)]
+    packed = pa.table({"packed": pa.array([zstandard.compress(x.encode()) for x in texts], pa.binary())})
+    tracemalloc.start()
+    words, grams, number, at = language_model._grams(packed, 40)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert number.shape == (3, 200 * 2_001) and len(words) + len(grams) == number.max() + 1
+    assert peak < 110 * at[-1]
