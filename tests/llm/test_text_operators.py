@@ -312,6 +312,16 @@ def test_pipeline_judges_rows_not_ids(spark, tmp_path):
         assert not stage(spark, docs.limit(0), str(tmp_path)).collect()
 
 
+def test_staged_steps_hand_over_few_rows_at_a_time(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    sizes = spark.range(5_000, numPartitions=1).mapInArrow(
+        lambda batches: (pa.RecordBatch.from_pydict({"n": [x.num_rows]}) for x in batches), "n long")
+    sizes = [x.n for x in staged(sizes, "batch-sizes").collect()]
+    assert sum(sizes) == 5_000 and max(sizes) <= 1_000
+    assert spark.conf.get(setting) == before
+
+
 def test_keys_of_a_chunk_take_little_memory():
     draw = random.Random(5)
     texts = [" ".join(str(draw.randrange(50_000)) for _ in range(2_000)) for _ in range(200)]
