@@ -160,7 +160,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            texts = [zstandard.compress(x or b"", 1) for x in batch["text"].cast(pa.binary()).to_pylist()]
+            texts = [zstandard.compress(x or b"", 6) for x in batch["text"].cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), batch["held_out"], batch["chunk"], pa.array(texts, pa.binary())],
                 ["doc_id", "held_out", "chunk", "packed"])
