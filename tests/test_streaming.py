@@ -1,9 +1,11 @@
 """Micro-batches of landed files that are repeated after a crash."""
 
+import datetime as dt
+
 import pytest
 
 from fleetload.sources import audit
-from fleetload.streaming.files import drain, read_status_files, record_batches
+from fleetload.streaming.files import drain, plain_checkpoint_files, read_status_files, record_batches
 
 
 def test_repeated_batches_are_written_once(spark, tmp_path):
@@ -31,6 +33,50 @@ def test_repeated_batches_are_written_once(spark, tmp_path):
     assert audit.read_audit(spark, log, audit.BATCH_AUDIT_SCHEMA).count() == 3
 
 
+def test_each_batch_is_logged_before_the_next(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(3):  # messages made up for the test
+        (landing / f"{i}.json").write_text('{"event_id": 1, "vin": "V", "status": "OPENED"}\n' * (i + 1))
+    table, found = str(tmp_path / "table"), []
+
+    def note(session, _, rows):
+        found.append((rows, session.read.parquet(table).count()))
+
+    record_batches(spark, str(landing), f"{landing}/*.json", table, str(tmp_path / "checkpoint"), str(tmp_path / "audit"), write_audit=note)
+    assert [[r[0] for r in rows] for rows, _ in found] == [[0], [1], [2]]
+    written = 0
+    for rows, total in found:
+        written += rows[0][2]
+        assert total == written
+    assert written == 6
+
+
+def test_batch_of_several_files_has_a_row_for_each(spark, tmp_path):
+    landing, log = tmp_path / "landing", str(tmp_path / "audit")
+    landing.mkdir()
+    for i in range(3):  # messages made up for the test
+        (landing / f"{i}.json").write_text('{"event_id": 1, "vin": "V", "status": "OPENED"}\n' * (i + 1))
+    record_batches(spark, str(landing), f"{landing}/*.json", str(tmp_path / "table"), str(tmp_path / "checkpoint"), log, files_per_batch=3)
+    assert {tuple(r) for r in audit.read_audit(spark, log, audit.BATCH_AUDIT_SCHEMA).collect()} == {(0, f"{i}.json", i + 1) for i in range(3)}
+
+
+def test_checkpoint_setting_returns_afterwards(spark, tmp_path):
+    name = "spark.sql.streaming.checkpointFileManagerClass"
+    before = spark.conf.get(name, None)
+    with plain_checkpoint_files(spark, str(tmp_path)):
+        assert spark.conf.get(name).endswith("FileSystemBasedCheckpointFileManager")
+    assert spark.conf.get(name, None) == before
+
+
+def test_audit_rows_keep_their_values(spark, tmp_path):
+    rows = [("run", 1, "load", 5, "OK", dt.datetime(2026, 7, 1, 0, 0, 0, 123456)), ("run", 2, "check", None, "FAILED", None)]
+    for row in rows:
+        audit.append_rows(spark, str(tmp_path / "log"), [row], audit.RUN_AUDIT_SCHEMA)
+    found = audit.read_audit(spark, str(tmp_path / "log"), audit.RUN_AUDIT_SCHEMA)
+    assert sorted(map(tuple, found.collect())) == rows
+
+
 def test_landed_files_are_listed_in_few_tasks(spark, tmp_path):
     landing, most = tmp_path / "landing", 4 * spark.sparkContext.defaultParallelism
     landing.mkdir()
