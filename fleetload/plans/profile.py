load_reconciliation: deal the extract out once, by business key

Symptom: The job shuffled about three times what it read: 170 MB for 0.06 GB of tables.
Evidence: Two shuffles of 68 and 69 MB carried the whole extract, the first to drop repeated rows by all columns, the second to join by business key; the tasks took another 33 MB.
Fix: The extract is partitioned by business key first. Dropping repeats, the join and the sums per task all use that partitioning and one sort; each column's outcome is one number per task instead of three flags, and dates travel as days.
Effect: at 1 GB of input CPU 672 -> 656 s, shuffle 1.80 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 2541 -> 2136 s, shuffle 10.86 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 52 -> 46 s, peak JVM execution memory of a task 403 -> 344 MB; with hot keys, at 1 GB of input CPU 678 -> 541 s, shuffle 1.81 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -66,31 +66,32 @@ EXTRACT_COLUMN_PROFILE_SQL = " UNION ALL ".join(_profile_sql(c) for c in EXTRACT
 COMPARED = ["task_source", "ro_open_ts", "ro_close_ts", "recall_start_ts", "status_master_id", "dealer_region", "dealer_market", "emp_id"]
 BY_DAY = {"ro_open_ts", "ro_close_ts", "recall_start_ts"}
 OUTCOMES = ["no_source", "equal", "missing_in_source", "missing_in_target", "different"]
+#: The outcomes by rank: of all source rows that a task is compared with, the one of the highest rank decides.
+RANKED = ["no_source", "missing_in_source", "different", "missing_in_target", "equal"]
 
 
 def reconcile(tasks: DataFrame, extract: DataFrame) -> DataFrame:
     """How many loaded tasks agree with their source rows, column by column.
 
-    ``extract`` has the layout of ``tasks``. Repeated source rows fall together first. The rest is joined to the tasks by
-    business key and, being dealt out by that key already, added up per task without another shuffle. A task counts once
-    for each column: as 'equal' if any source row has its value, NULL being equal to NULL.
+    ``extract`` has the layout of ``tasks``. Its rows are dealt out once, by business key. That serves for dropping
+    repeated rows, for the join to the tasks and for adding up per task. A task counts once for each column: as 'equal' if
+    any source row has its value, NULL being equal to NULL.
     """
-    def value(side: str, column: str) -> Column:
-        return F.col(f"{side}.{column}").cast("date") if column in BY_DAY else F.col(f"{side}.{column}")
-
-    source = extract.select(*BUSINESS_KEY, *COMPARED).distinct().withColumn("found", F.lit(True)).alias("s")
-    loaded = tasks.select("task_id", *BUSINESS_KEY, *COMPARED).alias("t")
-    pairs = loaded.join(source, BUSINESS_KEY, "left")
-    per_task = pairs.groupBy(*BUSINESS_KEY, "task_id").agg(
-        F.max("found").alias("found"),
-        *[F.struct(F.max(value("s", c).eqNullSafe(value("t", c))).alias("equal"), F.min(value("s", c).isNull()).alias("no_source_value"),
-                   F.max(value("t", c).isNull()).alias("no_value")).alias(c) for c in COMPARED])
-
-    def outcome(c: str) -> Column:
-        return F.when(F.col("found").isNull(), "no_source").when(F.col(f"{c}.equal"), "equal") \
-            .when(F.col(f"{c}.no_source_value"), "missing_in_source").when(F.col(f"{c}.no_value"), "missing_in_target").otherwise("different")
-
-    counts = per_task.agg(*[F.struct(F.lit(c).alias("column_name"), *[F.count_if(outcome(c) == o).alias(o) for o in OUTCOMES]).alias(c)
+    def compared(df: DataFrame, *columns: str) -> DataFrame:
+        return df.select(*columns, *BUSINESS_KEY, *[F.col(c).cast("date").alias(c) if c in BY_DAY else F.col(c) for c in COMPARED])
+
+    # the largest of a text is found by sorting: in the order that the join needs too, and without a hash table of all rows
+    source = compared(extract).repartition(*BUSINESS_KEY).groupBy(*BUSINESS_KEY, *COMPARED).agg(F.max(F.lit("yes")).alias("found"))
+    pairs = compared(tasks, "task_id").alias("t").join(source.alias("s"), BUSINESS_KEY, "left")
+
+    def rank(c: str) -> Column:
+        s, t = F.col(f"s.{c}"), F.col(f"t.{c}")
+        return F.when(F.col("found").isNull(), RANKED.index("no_source")).when(s.eqNullSafe(t), RANKED.index("equal")) \
+            .when(s.isNull(), RANKED.index("missing_in_source")).when(t.isNull(), RANKED.index("missing_in_target")) \
+            .otherwise(RANKED.index("different"))
+
+    per_task = pairs.groupBy(*BUSINESS_KEY, "task_id").agg(*[F.max(rank(c)).alias(c) for c in COMPARED])
+    counts = per_task.agg(*[F.struct(F.lit(c).alias("column_name"), *[F.count_if(F.col(c) == RANKED.index(o)).alias(o) for o in OUTCOMES]).alias(c)
                             for c in COMPARED])
     return counts.select(F.inline(F.array(*COMPARED)))
 

@@ -27,10 +27,13 @@ def test_text_columns(spark):
     assert {tuple(r)[1:] for r in empty} == {(0, 0, 0, None, None, None, 0, 0, 0)} and len(empty) == 2
 
 
+TASK_KEY = "vin_prefix string, chassis_tail string, dealer_code int, defect_code string, repair_order_no string"
+TASK_REST = "task_source string, ro_open_ts timestamp_ntz, ro_close_ts timestamp_ntz, recall_start_ts timestamp_ntz, " \
+            "status_master_id int, dealer_region string, dealer_market string, emp_id int"
+
+
 def test_each_task_has_one_outcome(spark):
-    key = "vin_prefix string, chassis_tail string, dealer_code int, defect_code string, repair_order_no string"
-    rest = "task_source string, ro_open_ts timestamp_ntz, ro_close_ts timestamp_ntz, recall_start_ts timestamp_ntz, " \
-           "status_master_id int, dealer_region string, dealer_market string, emp_id int"
+    key, rest = TASK_KEY, TASK_REST
     noon, night = dt.datetime(2026, 1, 1, 12), dt.datetime(2026, 1, 1)
 
     def row(number, source="A", opened=night, status=1, region="R", emp=None):
@@ -47,6 +50,29 @@ def test_each_task_has_one_outcome(spark):
     assert {tuple(r)[1:] for r in none} == {(5, 0, 0, 0, 0)}
 
 
+def test_tasks_that_come_twice_count_once(spark):
+    def row(number, source):
+        return "V", "1", 7, "D", number, source, None, None, None, 1, "R", None, None
+
+    tasks = [(1, *row("1", "A")), (1, *row("1", "A")), (2, *row("2", None)), (2, *row("2", "A")), (3, *row("3", "A")), (3, *row("3", "B")),
+             (4, *row("4", "A")), (5, *row(None, "A")), (5, *row(None, "A")), (None, *row("1", "B"))]
+    source = [row("1", "A"), row("1", "A"), row("2", "B"), row("3", None), row("3", "C"), row("4", None), row(None, "A")]
+    found = profile.reconcile(spark.createDataFrame(tasks, f"task_id long, {TASK_KEY}, {TASK_REST}"),
+                              spark.createDataFrame(source, f"{TASK_KEY}, {TASK_REST}"))
+    assert tuple(found.where("column_name = 'task_source'").first())[1:] == (1, 1, 1, 1, 2)
+
+
+def test_extract_is_dealt_out_once_to_be_reconciled(spark, sf_dir):
+    at_most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        plan = profile.load_reconciliation(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", at_most)
+    assert plan.count("Exchange hashpartitioning") == 2  # the extract and the tasks
+    assert plan.count("- Sort [") == 2
+
+
 def test_dossier_holds_every_row_once(spark, sf_dir):
     found = history.vehicle_dossier(spark, sf_dir)
     sizes = found.selectExpr("sum(size(campaigns))", "sum(size(tasks))", "count_if(campaigns is null or tasks is null or readings is null)").first()
